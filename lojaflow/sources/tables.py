@@ -92,3 +92,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, names: list[str]) -> dict[str, DataFrame]:
     return {n: read_table(spark, data_dir, n) for n in names}
+
+
+def declared_columns(name: str) -> list[tuple[str, str]]:
+    """(column, type) pairs of a declared schema, readable without a Spark session."""
+    import re
+    return re.findall(r"(\w+) ([a-z_]+(?:\(\d+,\d+\))?)", SCHEMAS[name])
