@@ -110,8 +110,9 @@ class VersionedTable:
     def path_of(self, version: int) -> str:
         return f"{self.root}/v{version:06d}"
 
-    def read(self) -> DataFrame | None:
-        vs = self.versions()
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The newest committed version, or the newest below ``before``; None when there is none."""
+        vs = [v for v in self.versions() if before is None or v < before]
         return self.spark.read.parquet(self.path_of(vs[-1])) if vs else None
 
     def commit(self, df: DataFrame, version: int | None = None) -> int:
