@@ -75,7 +75,7 @@ CHANGE_COLUMNS: dict[str, str] = {"products": "changed_at", "movements": "change
 
 
 def schema_of(name: str) -> T.StructType:
-    return T._parse_datatype_string(SCHEMAS[name])  # type: ignore[attr-defined]
+    return T.DataType.fromDDL(SCHEMAS[name])
 
 
 def table_path(data_dir: str, name: str) -> str:
