@@ -198,24 +198,58 @@ def abc_xyz_summary(lines: DataFrame, as_of=DEFAULT_AS_OF, days: int = 90) -> Da
                     F.col("top5").cast(T.ArrayType(T.LongType()))))
 
 
-def cross_sell_pairs(lines: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30, k: int = 20) -> DataFrame:
+LARGE_BASKET = 256
+
+
+def _basket_pairs(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Pair counts Σ na·nb per (product_a < product_b) over the baskets both sides share."""
+    return (a.join(b, (a.movement_id == b.movement_id) & (a.product_a < b.product_b))
+             .groupBy("product_a", "product_b")
+             .agg(F.sum(F.col("na") * F.col("nb")).cast("bigint").alias("pair_count")))
+
+
+def cross_sell_pairs(lines: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30, k: int = 20,
+                     large_basket: int = LARGE_BASKET) -> DataFrame:
     """The k product pairs most often sold together in one movement, counting line pairs.
 
-    Line a must lie in the window, line b may not. Lines are shuffled once by movement: the per
-    (movement, product) counts and the self-join on movement both reuse that partitioning.
+    A pair's count is Σ over movements of na·nb, na the window lines of the smaller product, nb all lines of the
+    larger one (line a must lie in the window, line b may not). Lines are first reduced to one row per
+    (movement, product), partially aggregated, so a hot movement or product never gathers in one task.
+
+    Pairs are enumerated only inside baskets of at most ``large_basket`` distinct products, which bounds the work
+    per movement. Larger baskets add to a pair at most H(p) = Σ n(p, h)·max n(h) for either product p, so with
+    θ the k-th largest count over small baskets, a pair can reach the top k only if both products have
+    max small-basket count + H(p) >= θ; large baskets are paired among those candidates alone. The result is
+    exact: every pair left out stays strictly below θ.
     """
-    by_movement = lines.select("movement_id", "product_id",
-                               F.coalesce(since("posted_at", as_of, days), F.lit(False)).alias("win")) \
-        .repartition("movement_id")
-    basket = by_movement.groupBy("movement_id", "product_id").agg(
-        F.count(F.lit(1)).alias("n_all"), F.count_if("win").alias("n_win"))
-    a = basket.where(F.col("n_win") > 0).select("movement_id", F.col("product_id").alias("product_a"),
-                                                 F.col("n_win").alias("na"))
-    b = basket.select("movement_id", F.col("product_id").alias("product_b"), F.col("n_all").alias("nb"))
-    pairs = (a.join(b, (a.movement_id == b.movement_id) & (a.product_a < b.product_b))
-              .groupBy("product_a", "product_b")
-              .agg(F.sum(F.col("na") * F.col("nb")).cast("bigint").alias("pair_count")))
-    top = top_k(pairs, [F.desc("pair_count"), F.asc("product_a"), F.asc("product_b")], k)
+    basket = lines.select("movement_id", "product_id",
+                          F.coalesce(since("posted_at", as_of, days), F.lit(False)).alias("win")) \
+        .groupBy("movement_id", "product_id").agg(F.count(F.lit(1)).alias("n_all"), F.count_if("win").alias("n_win"))
+    sizes = basket.groupBy("movement_id").agg(F.count(F.lit(1)).alias("_m"), F.max("n_all").alias("_max_n"))
+    basket = basket.join(sizes, "movement_id")
+    small, large = basket.where(F.col("_m") <= large_basket), basket.where(F.col("_m") > large_basket)
+
+    def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        a = rows.where(F.col("n_win") > 0).select("movement_id", F.col("product_id").alias("product_a"),
+                                                   F.col("n_win").alias("na"))
+        b = rows.select("movement_id", F.col("product_id").alias("product_b"), F.col("n_all").alias("nb"))
+        return a, b
+
+    light = _basket_pairs(*sides(small))
+    order = [F.desc("pair_count"), F.asc("product_a"), F.asc("product_b")]
+    kth = light.orderBy(*order).limit(k).agg(F.count(F.lit(1)).alias("_n"), F.min("pair_count").alias("_kth"))
+    theta = kth.select(F.when(F.col("_n") >= k, F.col("_kth")).otherwise(F.lit(0)).alias("_theta"))
+    best_light = light.select(F.explode(F.array(
+        F.struct(F.col("product_a").alias("p"), F.col("pair_count").alias("c")),
+        F.struct(F.col("product_b").alias("p"), F.col("pair_count").alias("c")))).alias("x")) \
+        .groupBy(F.col("x.p").alias("product_id")).agg(F.max("x.c").alias("_best"))
+    reach = large.groupBy("product_id").agg(F.sum(F.col("n_all") * F.col("_max_n")).alias("_reach")) \
+        .join(best_light, "product_id", "left").crossJoin(F.broadcast(theta)) \
+        .where(F.coalesce("_best", F.lit(0)) + F.col("_reach") >= F.col("_theta")).select("product_id")
+    heavy = _basket_pairs(*sides(large.join(reach, "product_id", "left_semi")))
+    pairs = light.unionByName(heavy).groupBy("product_a", "product_b").agg(
+        F.sum("pair_count").cast("bigint").alias("pair_count"))
+    top = top_k(pairs, order, k)
     moves = (in_window(lines, "posted_at", as_of, days).select("movement_id").distinct()
              .agg(F.count(F.lit(1)).cast("bigint").alias("window_movements")))
     return top.crossJoin(F.broadcast(moves))

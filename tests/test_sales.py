@@ -78,3 +78,42 @@ def test_summary_has_top5(spark, sf001):
     assert out["X"].top5 is None and len(out["ALL"].top5) == 5
     top = jobs.run_abc_classes(spark, sf001).where(F.col("rank") <= 5).orderBy("rank").collect()
     assert out["ALL"].top5 == [r.product_id for r in top]
+
+
+def _brute_pairs(rows, start, k):
+    """Pair counts by enumerating every line pair of every movement."""
+    from collections import Counter
+    by_move = {}
+    for line_id, mid, pid, at, _ in rows:
+        by_move.setdefault(mid, []).append((pid, at))
+    counts = Counter()
+    for items in by_move.values():
+        for pa, ta in items:
+            if ta is None or ta < start:
+                continue
+            for pb, _ in items:
+                if pa < pb:
+                    counts[(pa, pb)] += 1
+    return sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
+
+
+def test_cross_sell_pairs_exact_when_large_baskets_are_pruned(spark):
+    import datetime as dt
+    import random
+    from decimal import Decimal
+    rnd = random.Random(7)
+    start = dt.datetime(2026, 6, 1)
+    rows, line = [], 0
+    # Many small baskets, a few large ones (one holding a large share of all lines), repeats and old lines.
+    sizes = [rnd.randint(1, 4) for _ in range(300)] + [40, 60, 400]
+    for mid, size in enumerate(sizes, start=1):
+        for _ in range(size):
+            line += 1
+            pid = rnd.choice([1, 1, 2, 3, 4, 5, 6, 7, 8, 9]) if size < 40 else rnd.randint(1, 200)
+            at = None if rnd.random() < 0.03 else start + dt.timedelta(days=rnd.randint(-20, 29))
+            rows.append((line, mid, pid, at, Decimal(1)))
+    lines = _lines(spark, rows)
+    expected = _brute_pairs(rows, start, 20)
+    for cap in (3, 50, 10 ** 6):
+        got = sales.cross_sell_pairs(lines, k=20, large_basket=cap).orderBy("rank").collect()
+        assert [((r.product_a, r.product_b), r.pair_count) for r in got] == expected, cap
