@@ -389,12 +389,26 @@ def hit(text: Column, term: Column) -> Column:
     return F.when(fold(F.coalesce(text, F.lit(""))).contains(term), 1).otherwise(0)
 
 
+def name_touches(name: Column, term: Column) -> Column:
+    """True exactly when :func:`name_score` is positive: a non-empty name containing the term or contained in it."""
+    n = fold(F.coalesce(name, F.lit("")))
+    return (n != "") & (n.contains(term) | term.contains(n))
+
+
+def text_touches(text: Column, term: Column) -> Column:
+    """True exactly when :func:`hit` is 1."""
+    return fold(F.coalesce(text, F.lit(""))).contains(term)
+
+
 def _scored(terms: DataFrame, items: DataFrame, key: list[str], score: Column, n: int, kind: str,
-            candidate: Column | None = None, bonus: Column | None = None) -> DataFrame:
+            touches: Column, candidate: Column | None = None, bonus: Column | None = None) -> DataFrame:
     """Sum ``score`` over a question's terms for every item, keep items with a positive score (and, with
-    ``candidate``, only items some term matches), and rank the best ``n`` per question."""
+    ``candidate``, only items some term matches), and rank the best ``n`` per question.
+
+    ``touches`` holds exactly for the (term, item) pairs whose score is not 0, so the join on it emits only the
+    pairs that add to a sum; the catalog side is broadcast only when its row count is within the limit."""
     items = broadcast_if_small(items)
-    pairs = terms.crossJoin(items)
+    pairs = terms.join(items, touches)
     per = pairs.groupBy("qid", *key).agg(F.sum(score).alias("score"))
     if bonus is not None:
         per = per.join(items.select(*key, bonus.alias("_bonus")), key).withColumn(
@@ -424,6 +438,8 @@ def catalog_search(questions: DataFrame, tables: DataFrame, columns: DataFrame,
         terms, tab, ["table_name"],
         2 * name_score(F.col("table_name"), t) + name_score(F.col("module"), t) + hit(F.col("description"), t),
         15, "table",
+        touches=name_touches(F.col("table_name"), t) | name_touches(F.col("module"), t)
+        | text_touches(F.col("description"), t),
         candidate=fold(F.col("table_name")).contains(t) | fold(F.col("module")).contains(t)
         | fold(F.col("description")).contains(t),
         bonus=F.lit(row_weight) * F.col("rows"))
@@ -431,18 +447,24 @@ def catalog_search(questions: DataFrame, tables: DataFrame, columns: DataFrame,
     cols_top = _scored(
         terms, col, ["table_name", "column_name"],
         3 * name_score(F.col("column_name"), t) + name_score(F.col("meaning"), t) + hit(F.col("table_name"), t),
-        30, "column", candidate=fold(F.col("column_name")).contains(t) | fold(F.col("meaning")).contains(t))
+        30, "column",
+        touches=name_touches(F.col("column_name"), t) | name_touches(F.col("meaning"), t)
+        | text_touches(F.col("table_name"), t),
+        candidate=fold(F.col("column_name")).contains(t) | fold(F.col("meaning")).contains(t))
     ent = entities.select("entity", F.coalesce("description", F.lit("")).alias("description"),
                           F.array_join("tables", " ").alias("_tabs"))
     ents_top = _scored(
         terms, ent, ["entity"],
         2 * name_score(F.col("entity"), t)
         + F.when(fold(F.col("description")).contains(t) | fold(F.col("_tabs")).contains(t), 1).otherwise(0),
-        10, "entity")
+        10, "entity",
+        touches=name_touches(F.col("entity"), t) | text_touches(F.col("description"), t)
+        | text_touches(F.col("_tabs"), t))
     qa = qa_pairs.select("entity", F.col("question").alias("q"), "answer")
     qa_top = _scored(terms, qa, ["q"],
                      4 * name_score(F.col("q"), t) + hit(F.col("answer"), t) + name_score(F.col("entity"), t),
-                     10, "qa")
+                     10, "qa", touches=name_touches(F.col("q"), t) | text_touches(F.col("answer"), t)
+                     | name_touches(F.col("entity"), t))
     return tables_top.unionByName(cols_top).unionByName(ents_top).unionByName(qa_top)
 
 
