@@ -48,9 +48,10 @@ def run_stream_price_collection(spark: SparkSession, data_dir: str, work_dir: st
     """Price history rows collected from the fetched payloads, each product once per collection day."""
     work = work_dir or fresh_dir(spark, "stream-price-collection")
     products = read_table(spark, data_dir, "products")
+    stored = read_table(spark, data_dir, "fetch_blocks")
     blocks = stream_table(spark, table_path(data_dir, "fetch_blocks"), "fetch_blocks", max_files)
-    collection.stream_collection(blocks, products, f"{work}/history", f"{work}/checkpoint")
-    collection.close_open_days(read_table(spark, data_dir, "fetch_blocks"), products, f"{work}/history")
+    collection.stream_collection(blocks, stored, products, f"{work}/history", f"{work}/checkpoint")
+    collection.close_open_days(stored, products, f"{work}/history")
     return collection.read_history(spark, f"{work}/history")
 
 

@@ -1,13 +1,17 @@
 """Price collection as a stream: fetched payload blocks in, competitor price history out.
 
-Blocks are gathered per product and collection day in a windowed aggregation; with a watermark it runs in append
-mode, so each (product, day) payload is emitted once, when the day is complete, and its state is then dropped.
-Each micro-batch turns its payloads into history rows with the batch operators (saved-link refresh from the
-history written so far, search and page offers, offer selection) and writes them to its own folder. A
+The stream's state holds one small row per (product, collection day): its block count. With a watermark the
+aggregation runs in append mode, so each (product, day) is emitted once, when its day is complete, and its state
+is then dropped. The blocks themselves stay where they are stored: for the completed keys each micro-batch reads
+them back from the stored payload table (a day range pushed to the Parquet scan, then a semi join), so no
+product's blocks are ever gathered into one row or one task.
+
+Each micro-batch turns its completed keys into history rows with the batch operators (saved-link refresh from
+the history written so far, search and page offers, offer selection) and writes them to its own folder. A
 (product, day) already in the history is skipped, so every product is collected once per daily cycle, and a
-replayed batch rewrites its own folder with the same rows.
+replayed batch rewrites its own folder.
 
-Several days may arrive in one micro-batch (catching up after a stop). The operators group by product code, so
+Several days may complete in one micro-batch (catching up after a stop). The operators group by product code, so
 the batch runs them once over the key ``product_code + SEP + day`` and splits the key again at the end.
 """
 
@@ -21,43 +25,50 @@ from lojaflow.sources.tables import declared_columns, schema_of
 from lojaflow.streaming.common import BatchFolders, event_time, run_once, wall_clock
 
 SEP = "\u0001"
-BLOCK_FIELDS = ["fetch_id", "kind", "url", "block_no", "fetched_at", "body"]
 HISTORY_COLUMNS = [c for c, _ in declared_columns("price_history")]
 
 
-def daily_payloads(blocks: DataFrame, watermark: str | None = None) -> DataFrame:
-    """One row per (product, collection day) with all of its blocks; on a stream or a batch."""
-    rows = blocks.withColumn("ts", event_time("fetched_at"))
+def collection_days(blocks: DataFrame, watermark: str | None = None) -> DataFrame:
+    """(product_code, price_date, blocks) per product and collection day; on a stream or a batch."""
+    rows = blocks.select("product_code", event_time("fetched_at").alias("ts"))
     if watermark:
         rows = rows.withWatermark("ts", watermark)
-    return rows.groupBy("product_code", F.window("ts", "1 day").alias("w")).agg(
-        F.collect_list(F.struct(*BLOCK_FIELDS)).alias("blocks"))
+    days = rows.groupBy("product_code", F.window("ts", "1 day").alias("w")).agg(F.count(F.lit(1)).alias("blocks"))
+    return days.select("product_code", F.to_date(wall_clock("w.start")).alias("price_date"), "blocks")
 
 
-def _day():
-    return F.to_date(wall_clock("w.start"))
+def blocks_of(stored_blocks: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored blocks of the (product_code, price_date) keys, with their price_date. The keys' day range is
+    read first (two scalars) so that the scan skips files and row groups outside it."""
+    lo, hi = keys.agg(F.min("price_date"), F.max("price_date")).collect()[0]
+    rows = stored_blocks.withColumn("price_date", F.to_date("fetched_at"))
+    if lo is None:
+        return rows.limit(0)
+    start = F.lit(lo).cast("timestamp_ntz")
+    end = F.date_add(F.lit(hi), 1).cast("timestamp_ntz")
+    rows = rows.where((F.col("fetched_at") >= start) & (F.col("fetched_at") < end))
+    return rows.join(keys.select("product_code", "price_date"), ["product_code", "price_date"], "left_semi")
 
 
-def collect_prices(payloads: DataFrame, products: DataFrame, history: DataFrame | None,
+def collect_prices(keys: DataFrame, stored_blocks: DataFrame, products: DataFrame, history: DataFrame | None,
                    competitors=prices.DEFAULT_COMPETITORS, own_stores=prices.DEFAULT_OWN_STORES) -> DataFrame:
-    """History rows for the payloads whose (product, day) the history lacks."""
-    spark = payloads.sparkSession
+    """History rows for the (product_code, price_date) keys that the history lacks."""
+    spark = keys.sparkSession
     if history is None:
         history = spark.createDataFrame([], schema_of("price_history"))
-    keyed = payloads.select("product_code", _day().alias("price_date"), "blocks")
-    keyed = keyed.join(history.select("product_code", "price_date").distinct(), ["product_code", "price_date"],
-                       "left_anti")
-    keyed = keyed.withColumn("_key", F.concat("product_code", F.lit(SEP), F.col("price_date").cast("string")))
-    blocks = keyed.select(F.col("_key").alias("product_code"), F.inline("blocks"))
+    todo = keys.select("product_code", "price_date").join(
+        history.select("product_code", "price_date").distinct(), ["product_code", "price_date"], "left_anti")
+    composite = F.concat("product_code", F.lit(SEP), F.col("price_date").cast("string"))
+    blocks = blocks_of(stored_blocks, todo).withColumn("product_code", composite).drop("price_date")
     when = blocks.groupBy("product_code").agg(F.max("fetched_at").alias("_collected"))
-    keys = keyed.select("_key", "product_code")
+    key_map = todo.select(composite.alias("_key"), "product_code")
 
     pages = prices.page_offers(blocks)
-    saved = history.join(keys, "product_code").withColumn("product_code", F.col("_key")).drop("_key")
+    saved = history.join(key_map, "product_code").withColumn("product_code", F.col("_key")).drop("_key")
     refreshed = prices.saved_link_refresh(saved, pages)
     hits = prices.search_offers(blocks, competitors, own_stores)
     selected = prices.select_offers(hits.join(refreshed.select("product_code"), "product_code", "left_anti"), pages)
-    keyed_products = products.join(keys, products.code == keys.product_code).select(
+    keyed_products = products.join(key_map, products.code == key_map.product_code).select(
         F.col("_key").alias("code"), *[c for c in products.columns if c != "code"])
     rows = prices.price_history_append(history, refreshed, selected, keyed_products)
     rows = rows.join(when, "product_code").withColumn("collected_at", F.col("_collected")) \
@@ -66,39 +77,40 @@ def collect_prices(payloads: DataFrame, products: DataFrame, history: DataFrame
     return rows.select(*HISTORY_COLUMNS)
 
 
-def collection_writer(spark: SparkSession, history_root: str, products: DataFrame):
+def collection_writer(spark: SparkSession, history_root: str, stored_blocks: DataFrame, products: DataFrame):
     sink = BatchFolders(spark, history_root)
 
-    def write(payloads: DataFrame, batch_id: int) -> None:
-        # The batch feeds several branches of the plan: write it once to the checkpoint folder (a lineage cut that
-        # survives lost executors), then plan the collection over it as an ordinary batch job.
-        payloads = payloads.checkpoint(eager=True)
-        if payloads.isEmpty():
+    def write(days: DataFrame, batch_id: int) -> None:
+        # The completed keys are written to the checkpoint folder once (a lineage cut that survives lost
+        # executors) and then feed an ordinary batch plan.
+        keys = days.select("product_code", "price_date").checkpoint(eager=True)
+        if keys.isEmpty():
             return
         written = sink.read_all()
         before = None if written is None else written.where(F.col("batch") < batch_id).drop("batch")
-        sink.write(collect_prices(payloads, products, before), batch_id)
+        sink.write(collect_prices(keys, stored_blocks, products, before), batch_id)
 
     return write
 
 
-def stream_collection(blocks: DataFrame, products: DataFrame, history_root: str, checkpoint: str,
-                      watermark: str = "1 day", trigger_seconds: int | None = None):
-    """Turn the stream ``blocks`` of fetched payload blocks into history rows under ``history_root``."""
+def stream_collection(blocks: DataFrame, stored_blocks: DataFrame, products: DataFrame, history_root: str,
+                      checkpoint: str, watermark: str = "1 day", trigger_seconds: int | None = None):
+    """Collect prices for every (product, day) of the stream ``blocks`` once its day is complete; the blocks are
+    read from ``stored_blocks``, the stored table the stream reads. Returns the streaming query."""
     spark = blocks.sparkSession
-    writer = daily_payloads(blocks, watermark).writeStream.outputMode("append").foreachBatch(
-        collection_writer(spark, history_root, products))
+    writer = collection_days(blocks, watermark).writeStream.outputMode("append").foreachBatch(
+        collection_writer(spark, history_root, stored_blocks, products))
     return run_once(writer, checkpoint, trigger_seconds)
 
 
-def close_open_days(blocks: DataFrame, products: DataFrame, history_root: str) -> None:
+def close_open_days(stored_blocks: DataFrame, products: DataFrame, history_root: str) -> None:
     """For finite input read to its end: collect the days after the last collected one, in batch."""
-    spark = blocks.sparkSession
+    spark = stored_blocks.sparkSession
     sink = BatchFolders(spark, history_root)
     written = sink.read_all()
     last = None if written is None else written.agg(F.max("price_date")).collect()[0][0]
-    rows = blocks if last is None else blocks.where(F.to_date("fetched_at") > F.lit(last))
-    collection_writer(spark, history_root, products)(daily_payloads(rows), sink.last_batch() + 1)
+    rows = stored_blocks if last is None else stored_blocks.where(F.to_date("fetched_at") > F.lit(last))
+    collection_writer(spark, history_root, stored_blocks, products)(collection_days(rows), sink.last_batch() + 1)
 
 
 def read_history(spark: SparkSession, history_root: str) -> DataFrame | None:
