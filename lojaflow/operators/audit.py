@@ -41,7 +41,8 @@ def duplicate_parties(parties: DataFrame) -> DataFrame:
 
 def incomplete_movements(movements: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
     """Current sale headers of the window lacking an operation type or a party."""
-    current = in_window(current_movements(movements), "moved_at", as_of, days)
+    current = in_window(current_movements(movements, ["operation_id", "party_id", "moved_at"]), "moved_at",
+                        as_of, days)
     return (current.select("movement_id", null_or_zero("operation_id").alias("missing_operation"),
                            null_or_zero("party_id").alias("missing_party"))
             .where(F.col("missing_operation") | F.col("missing_party")))
@@ -55,7 +56,8 @@ def products_without_tax_class(products: DataFrame) -> DataFrame:
 
 def seller_discounts(movements: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30, k: int = 10) -> DataFrame:
     """Sellers with the highest mean discount amount per order."""
-    current = in_window(current_movements(movements), "moved_at", as_of, days)
+    current = in_window(current_movements(movements, ["seller_id", "discount", "moved_at"]), "moved_at", as_of,
+                        days)
     per = (current.withColumn("seller_id", F.coalesce(F.col("seller_id"), F.lit(0)).cast("int"))
            .groupBy("seller_id").agg(mean("discount", "mean_discount", default=0.0),
                                      F.count(F.lit(1)).alias("orders")))

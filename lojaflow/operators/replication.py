@@ -6,11 +6,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lojaflow.functions.columns import DEFAULT_AS_OF, latest_versions, since, ts_literal
+from lojaflow.functions.sizing import broadcast_if_small
 from lojaflow.sources.store import VersionedTable
 
 MOVEMENT_KEY, MOVEMENT_VERSION = "movement_id", "changed_at"
@@ -42,6 +43,44 @@ def current_rows(df: DataFrame, keys: list[str], version: str | None) -> DataFra
     return latest_versions(df, keys, version)
 
 
+def table_scan(source: DataFrame, target_columns: list[str], period_col: str | None = None, start=None,
+               end=None) -> DataFrame | None:
+    """The source's columns that the target also has (names matched case-insensitively), in the target's order
+    and under the target's names; movement tables keep ``start <= period_col < end``. None when the two share
+    no column, so the caller skips the table."""
+    by_lower = {c.lower(): c for c in source.columns}
+    shared = [(by_lower[t.lower()], t) for t in target_columns if t.lower() in by_lower]
+    if not shared:
+        return None
+    rows = source
+    if period_col is not None:
+        rows = in_period(rows, by_lower.get(period_col.lower(), period_col), start, end)
+    return rows.select(*[F.col(s).alias(t) for s, t in shared])
+
+
+def full_load(source: DataFrame, store: VersionedTable, spec: TableSpec, start=None, end=None) -> int:
+    """Replace the replica in ``store`` from the source: master tables whole, movement tables only for the
+    period ``start <= change column < end`` (the replica's rows outside it are kept). Returns the rows copied,
+    counted while the new version is written."""
+    current = store.read()
+    columns = current.columns if current is not None else source.columns
+    period_col = spec.change_column if spec.kind == "movement" else None
+    copied = table_scan(source, columns, period_col, start, end)
+    if copied is None:
+        return 0
+    seen = Observation(f"full_load_{spec.name}")
+    out = copied.observe(seen, F.count(F.lit(1)).alias("rows"))
+    if current is not None and period_col is not None:
+        inside = F.lit(True)
+        if start is not None:
+            inside = inside & (F.col(period_col) >= ts_literal(start))
+        if end is not None:
+            inside = inside & (F.col(period_col) < ts_literal(end))
+        out = current.where(~F.coalesce(inside, F.lit(False))).unionByName(out, allowMissingColumns=True)
+    store.commit(out)
+    return int(seen.get["rows"])
+
+
 def movement_replica(movements: DataFrame) -> DataFrame:
     """The replica of sale headers: each movement's row with the greatest change time."""
     return current_rows(movements, [MOVEMENT_KEY], MOVEMENT_VERSION)
@@ -75,11 +114,17 @@ def missing_key_backfill(source: DataFrame, target: DataFrame, keys: list[str],
 
 
 def latest_merge(target: DataFrame | None, updates: DataFrame, keys: list[str], version: str | None) -> DataFrame:
-    """Upsert where an older version never replaces a newer one: the latest row per key of both sides."""
+    """Upsert where an older version never replaces a newer one: the latest row per key of both sides.
+
+    Only the target rows whose key the updates touch are regrouped with the updates; the others pass through an
+    anti join, which needs no shuffle of the target when the touched keys are few enough to broadcast."""
     if target is None:
         return current_rows(updates, keys, version)
-    both = target.unionByName(updates.select(*target.columns))
-    return current_rows(both, keys, version)
+    updates = updates.select(*target.columns)
+    touched = broadcast_if_small(updates.select(*keys).distinct())
+    untouched = target.join(touched, keys, "left_anti")
+    regrouped = current_rows(target.join(touched, keys, "left_semi").unionByName(updates), keys, version)
+    return untouched.unionByName(regrouped)
 
 
 def schema_changes(target_schema: T.StructType, source_schema: T.StructType) -> list[tuple[str, str, str, str]]:

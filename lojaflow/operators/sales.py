@@ -20,8 +20,13 @@ from lojaflow.functions.ordering import ranked_running_sum
 TAX_COLUMNS = ["icms", "pis", "cofins", "icms_st", "pis_st", "cofins_st"]
 
 
-def current_movements(movements: DataFrame) -> DataFrame:
-    """The latest saved version of every sale header."""
+def current_movements(movements: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The latest saved version of every sale header; with ``columns``, only those columns (plus key and change
+    time) are carried, so the scan reads no others. Rows equal in key and change time are copies, so pruning
+    does not change which values win."""
+    if columns is not None:
+        keep = ["movement_id", "changed_at"] + [c for c in columns if c not in ("movement_id", "changed_at")]
+        movements = movements.select(*keep)
     return latest_versions(movements, "movement_id", "changed_at")
 
 
@@ -37,7 +42,7 @@ def top_products(lines: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30, k: int =
 
 
 def _party_ranking(movements: DataFrame, key: str, key_type: str, as_of, days: int, k: int) -> DataFrame:
-    current = in_window(current_movements(movements), "moved_at", as_of, days)
+    current = in_window(current_movements(movements, [key, "moved_at", "net"]), "moved_at", as_of, days)
     grouped = (current.withColumn(key, F.coalesce(F.col(key), F.lit(0)).cast(key_type))
                       .groupBy(key).agg(F.count(F.lit(1)).alias("orders"), sum0("net", "value")))
     return top_k(grouped, [F.desc("value"), F.asc(key)], k)
@@ -66,7 +71,7 @@ def dead_stock(products: DataFrame, lines: DataFrame, as_of=DEFAULT_AS_OF, days:
 
 def daily_sales_trend(movements: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
     """Orders and net value per calendar day with sales."""
-    current = in_window(current_movements(movements), "moved_at", as_of, days)
+    current = in_window(current_movements(movements, ["moved_at", "net"]), "moved_at", as_of, days)
     return (current.groupBy(F.to_date("moved_at").alias("day"))
                    .agg(F.count(F.lit(1)).alias("orders"), sum0("net", "value")))
 
@@ -76,7 +81,8 @@ def sales_summary(lines: DataFrame, movements: DataFrame, products: DataFrame, a
     """One row: products sold, customers, sellers, dead products and mean revenue per selling day."""
     sold = sold_products(lines, as_of, days)
     products_sold = sold.agg(F.count(F.lit(1)).alias("products_sold"))
-    current = in_window(current_movements(movements), "moved_at", as_of, days)
+    current = in_window(current_movements(movements, ["party_id", "seller_id", "moved_at"]), "moved_at", as_of,
+                        days)
     people = current.agg(
         F.count_distinct(F.coalesce(F.col("party_id"), F.lit(0))).alias("customers"),
         F.count_distinct(F.coalesce(F.col("seller_id"), F.lit(0))).alias("sellers"))

@@ -1,0 +1,24 @@
+"""Reading ERP tables straight from their database over JDBC, in parallel range queries."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, options: dict[str, str] | None = None,
+                    partition_column: str | None = None, lower_bound=None, upper_bound=None,
+                    num_partitions: int | None = None, fetch_size: int = 10_000) -> DataFrame:
+    """An ERP table (or a parenthesised query) as a DataFrame.
+
+    With ``partition_column`` and its bounds, Spark issues ``num_partitions`` range queries in parallel instead
+    of one; the bounds only shape the ranges, no row is left out. Filters written on the result (a change-time
+    or key watermark) are pushed into the source query, and only the selected columns are fetched. ``options``
+    carries the driver class, user and password.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table).option("fetchsize", fetch_size)
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    if partition_column is not None:
+        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", str(lower_bound))
+                  .option("upperBound", str(upper_bound)).option("numPartitions", int(num_partitions or 1)))
+    return reader.load()

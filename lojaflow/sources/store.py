@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lojaflow.functions.sizing import broadcast_if_small
+
 MERGE_MODES = ("upsert", "insert_if_absent", "update_only", "seed_if_empty")
 
 
@@ -82,7 +84,8 @@ def replace_slices(target: DataFrame | None, updates: DataFrame, slice_cols: lis
         return updates
     updates = updates.select(*target.columns)
     sl = updates.select(*slice_cols).distinct()
-    kept = target.join(F.broadcast(sl), _key_match(target, sl, slice_cols), "left_anti")
+    sl = broadcast_if_small(sl)
+    kept = target.join(sl, _key_match(target, sl, slice_cols), "left_anti")
     return kept.unionByName(updates)
 
 
@@ -138,18 +141,24 @@ class VersionedTable:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for job state and lineage cuts: the session's checkpoint directory.
+    """The shared folder for job state and lineage cuts: the session's checkpoint directory
+    (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``).
 
-    When none is configured (a local session), one is created under the system's temporary folder.
+    Only a local session without one gets a folder under the system's temporary folder; a cluster session
+    without one is an error, as executors on other machines could not read a machine-local folder.
     """
     sc = spark.sparkContext
-    configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    configured = sc.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a folder all executors share")
         import tempfile
         configured = tempfile.mkdtemp(prefix="lojaflow-checkpoints-")
-        sc.setCheckpointDir(configured)
-        configured = sc.getCheckpointDir() or configured
-    return configured.rstrip("/")
+    sc.setCheckpointDir(configured)
+    return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:

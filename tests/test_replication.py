@@ -104,3 +104,35 @@ def test_reconcile_statuses(spark):
     assert (out["b"].status, out["b"].difference, out["b"].target_pct) == ("divergent", 1, 120.0)
     assert (out["d"].difference, out["d"].target_pct) == (2, None)
     assert (out["z"].source_rows, out["z"].status) == (0, "divergent")
+
+
+def test_table_scan_takes_shared_columns_in_target_order(spark):
+    import datetime as dt
+    from lojaflow.operators.replication import table_scan
+    src = spark.createDataFrame([(1, "a", dt.datetime(2026, 1, 5), 9), (2, "b", dt.datetime(2025, 12, 31), 8)],
+                                "ID bigint, Name string, Changed_At timestamp_ntz, extra int")
+    out = table_scan(src, ["changed_at", "id", "legacy"], "changed_at", "2026-01-01", "2027-01-01")
+    assert out.columns == ["changed_at", "id"]
+    assert [tuple(r) for r in out.collect()] == [(dt.datetime(2026, 1, 5), 1)]
+    assert table_scan(src, ["nothing"]) is None
+
+
+def test_full_load_replaces_master_whole_and_movement_period_only(spark, scratch):
+    import datetime as dt
+    from lojaflow.operators.replication import TableSpec, full_load
+    from lojaflow.sources.store import VersionedTable
+    schema = "movement_id bigint, changed_at timestamp_ntz, net int"
+    old = spark.createDataFrame([(1, dt.datetime(2025, 6, 1), 10), (2, dt.datetime(2026, 2, 1), 20),
+                                 (3, None, 30)], schema)
+    src = spark.createDataFrame([(2, dt.datetime(2026, 2, 1), 21), (4, dt.datetime(2026, 3, 1), 40),
+                                 (5, dt.datetime(2025, 1, 1), 50)], schema)
+    store = VersionedTable(spark, f"{scratch}/movements")
+    store.commit(old)
+    copied = full_load(src, store, TableSpec("movements", ("movement_id",), "changed_at", "movement"),
+                       "2026-01-01", "2027-01-01")
+    assert copied == 2
+    assert sorted((r.movement_id, r.net) for r in store.read().collect()) == [(1, 10), (2, 21), (3, 30), (4, 40)]
+    master = VersionedTable(spark, f"{scratch}/master")
+    master.commit(old)
+    assert full_load(src, master, TableSpec("m", ("movement_id",))) == 3
+    assert sorted(r.net for r in master.read().collect()) == [21, 40, 50]
