@@ -7,8 +7,9 @@ parallel, and add each band's offset, taken from a table with one row per band.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def ranked_running_sum(df: DataFrame, value: str, tie_key: str, bands: int = 64,
@@ -55,3 +56,40 @@ def dense_ids(df: DataFrame, start, order: list[str], buckets: int = 64, id_col:
     out = local.join(F.broadcast(offsets), "_b")
     return (out.withColumn(id_col, (start_col + F.col("_off") + F.col("_i")).cast("bigint"))
                .drop("_b", "_i", "_off"))
+
+
+def _literal(value, dtype: T.DataType) -> Column:
+    if value is None:
+        return F.lit(None).cast(dtype)
+    if isinstance(dtype, T.TimestampNTZType):
+        return F.lit(value.isoformat(sep=" ")).cast(dtype)
+    return F.lit(value).cast(dtype)
+
+
+def global_row_number(df: DataFrame, keys: list[Column], rank_col: str = "rank", bands: int = 64,
+                      sample_size: int = 20_000) -> DataFrame:
+    """Add the 1-based position of every row in the ascending order of ``keys`` (nulls first), in parallel.
+
+    Write each key so that its natural ascending order is the wanted one (for example ``price.isNull()`` before
+    ``price`` for nulls last). Band bounds are quantiles of a bounded sample of the composite key; rows are
+    numbered inside their band and shifted by the sizes of the bands before it, so no task holds more than about
+    one band even when one leading key value (one product) covers much of the table. Keys should make rows
+    unique, or ties are numbered in an arbitrary order.
+    """
+    keyed = df.withColumn("_k", F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)]))
+    kt = keyed.schema["_k"].dataType
+    n = keyed.count()
+    fraction = min(1.0, sample_size / n) if n else 1.0
+    sample = [r[0] for r in keyed.select("_k").sample(fraction=fraction, seed=17).orderBy("_k").collect()]
+    step = max(1, len(sample) // bands)
+    bounds = sample[step::step][: bands - 1]
+    arr = F.array(*[F.struct(*[_literal(v, f.dataType).alias(f.name) for v, f in zip(b, kt.fields)])
+                    for b in bounds]) if bounds else F.array().cast(T.ArrayType(kt))
+    banded = keyed.withColumn("_band", F.size(F.filter(arr, lambda b: b <= F.col("_k"))))
+    local = banded.withColumn("_i", F.row_number().over(Window.partitionBy("_band").orderBy("_k")))
+    sizes = banded.groupBy("_band").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_band", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    out = local.join(F.broadcast(offsets), "_band")
+    return (out.withColumn(rank_col, (F.col("_off") + F.col("_i")).cast("bigint"))
+               .drop("_k", "_band", "_i", "_off"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lojaflow.functions.columns import DEFAULT_AS_OF, as_datetime, blank, top_k, ts_literal
 from lojaflow.functions.money import cash_price, list_price, pix_price
-from lojaflow.functions.ordering import dense_ids
+from lojaflow.functions.ordering import dense_ids, global_row_number
 from lojaflow.sources import payloads
 
 MONEY = "decimal(14,2)"
@@ -230,8 +230,8 @@ def price_collection_cycle(products: DataFrame, prices: DataFrame, blocks: DataF
 def daily_price_board(history: DataFrame, day=DEFAULT_DAY, code: str | None = None) -> DataFrame:
     """One day's observations by product and price: zero prices shown as null, missing texts as ''.
 
-    The rank is global; it is the number of rows of earlier product codes plus the row's place inside its
-    product, so no window spans the whole day.
+    The rank is global (product code, then price with nulls last, then id), numbered in parallel range bands so
+    no window spans the whole day or one whole product.
     """
     rows = history.where(F.col("price_date") == F.lit(as_datetime(day).date()))
     if code is not None:
@@ -244,15 +244,9 @@ def daily_price_board(history: DataFrame, day=DEFAULT_DAY, code: str | None = No
                        *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ["competitor", "url", "site",
                                                                              "photo_link"]],
                        nz("price"), nz("cash_price"), nz("pix_price"), nz("original_price"), "collected_at")
-    w = Window.partitionBy("product_code").orderBy(F.col("price").asc_nulls_last(), F.col("id"))
-    local = rows.withColumn("_i", F.row_number().over(w))
-    sizes = rows.groupBy("product_code").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(F.col("product_code").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("product_code", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    out = local.join(offsets, local.product_code.eqNullSafe(offsets.product_code)).drop(offsets.product_code)
-    return out.select("id", (F.col("_off") + F.col("_i")).cast("bigint").alias("rank"), "product_code",
-                      "product_name", "competitor", "url", "site", "photo_link", "price", "cash_price",
-                      "pix_price", "original_price", "collected_at")
+    ranked = global_row_number(rows, [F.col("product_code"), F.col("price").isNull(), F.col("price"), F.col("id")])
+    return ranked.select("id", "rank", "product_code", "product_name", "competitor", "url", "site", "photo_link",
+                         "price", "cash_price", "pix_price", "original_price", "collected_at")
 
 
 def tracked_products(history: DataFrame) -> DataFrame:
