@@ -214,3 +214,35 @@ FROM price_history
 WHERE photo_path IS NOT NULL AND photo_path <> '' AND (photo_link IS NULL OR photo_link = '')
 ORDER BY id LIMIT 100
 """
+
+SEARCH_HITS_SQL = """
+WITH b AS (SELECT fetch_id, product_code, block_no, body FROM fetch_blocks
+           WHERE kind = 'search' AND regexp_matches(body, '^\\s*\\{') AND json_valid(body)
+             AND json_type(body) = 'OBJECT'),
+l AS (SELECT fetch_id, product_code, block_no,
+             CASE WHEN json_type(body, '$.data') = 'OBJECT' AND json_type(body, '$.data.web') = 'ARRAY'
+                  THEN json_extract(body, '$.data.web')
+                  WHEN json_type(body, '$.data') = 'ARRAY' THEN json_extract(body, '$.data') END AS hits
+      FROM b),
+e AS (SELECT fetch_id, product_code, block_no, hits, unnest(range(CAST(json_array_length(hits) AS BIGINT))) AS position
+      FROM l WHERE hits IS NOT NULL)
+SELECT fetch_id, CAST(position AS INTEGER) AS position, product_code, block_no,
+       coalesce(json_extract_string(hits, '$[' || position || '].url'), '') AS url,
+       coalesce(json_extract_string(hits, '$[' || position || '].title'), '') AS title,
+       coalesce(json_extract_string(hits, '$[' || position || '].description'), '') AS description
+FROM e
+"""
+
+OFFER_SITES_SQL = f"""
+WITH h AS ({SEARCH_HITS_SQL}),
+s AS (SELECT fetch_id, position, url, regexp_extract(url, '://(?:www\\.)?([^/:?]+)', 1) AS host,
+             regexp_extract(url, '://([^/:?]+)', 1) AS full_host, regexp_extract(url, '^(.*?)://', 1) AS scheme
+      FROM h),
+t AS (SELECT *, CASE WHEN len(string_split(host, '.')) >= 2 THEN string_split(host, '.')[1] ELSE host END AS site
+      FROM s)
+SELECT fetch_id, position, site, scheme || '://' || full_host AS root,
+       substr(translate(site, '-_', '  '), 1, 100) AS display,
+       CASE WHEN contains(url, 'casaforte') THEN 'Casa Forte' WHEN contains(url, 'ferramix') THEN 'Ferramix'
+            WHEN contains(url, 'obraviva') THEN 'Obra Viva' ELSE site END AS competitor
+FROM t WHERE site <> '' AND NOT contains(url, 'ourshop')
+"""

@@ -165,3 +165,20 @@ SELECT CAST(row_number() OVER (ORDER BY pair_count DESC, product_a, product_b) A
        product_a, product_b, pair_count, (SELECT count(DISTINCT movement_id) FROM a) AS window_movements
 FROM t
 """
+
+ABC_XYZ_SUMMARY_SQL = f"""
+WITH {_ABC}, {_XYZ},
+j AS (SELECT abc.product_id, revenue, abc_class, xyz_class FROM abc JOIN xyz USING (product_id)),
+g AS (SELECT * FROM (VALUES ('A'), ('B'), ('C'), ('X'), ('Y'), ('Z'), ('ALL')) v(class_group)),
+c AS (SELECT abc_class AS class_group, count(*) AS n FROM j GROUP BY 1
+      UNION ALL SELECT xyz_class, count(*) FROM j GROUP BY 1
+      UNION ALL SELECT 'ALL', count(*) FROM j),
+top_all AS (SELECT coalesce(list(product_id ORDER BY revenue DESC, product_id), []) AS top5
+            FROM (SELECT * FROM j ORDER BY revenue DESC, product_id LIMIT 5)),
+top_z AS (SELECT coalesce(list(product_id ORDER BY revenue DESC, product_id), []) AS top5
+          FROM (SELECT * FROM j WHERE xyz_class = 'Z' ORDER BY revenue DESC, product_id LIMIT 5))
+SELECT g.class_group, CAST(coalesce(c.n, 0) AS BIGINT) AS products,
+       CASE WHEN g.class_group = 'ALL' THEN (SELECT top5 FROM top_all)
+            WHEN g.class_group = 'Z' THEN (SELECT top5 FROM top_z) END AS top5
+FROM g LEFT JOIN c USING (class_group)
+"""

@@ -16,6 +16,7 @@ CASES = [
     (jobs.run_xyz_classes, jobs.XYZ_CLASSES_SQL, ["product_id"]),
     (jobs.run_abc_xyz_snapshot, jobs.ABC_XYZ_SNAPSHOT_SQL, ["product_id"]),
     (jobs.run_cross_sell_pairs, jobs.CROSS_SELL_PAIRS_SQL, ["rank"]),
+    (jobs.run_abc_xyz_summary, jobs.ABC_XYZ_SUMMARY_SQL, ["class_group"]),
 ]
 
 
