@@ -136,3 +136,19 @@ def test_full_load_replaces_master_whole_and_movement_period_only(spark, scratch
     master.commit(old)
     assert full_load(src, master, TableSpec("m", ("movement_id",))) == 3
     assert sorted(r.net for r in master.read().collect()) == [21, 40, 50]
+
+
+def test_json_records_drop_malformed_and_keep_file_names(spark, scratch):
+    import os
+    from lojaflow.sources.json_logs import read_json_records
+    folder = os.path.join(scratch, "items")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "day1.json"), "w") as fh:
+        fh.write('{"item_id": 1, "invoice": "A"}\n\n{"item_id": 2, "invoice": \nnot json\n{"item_id": 3}\n')
+    with open(os.path.join(folder, "list.json"), "w") as fh:
+        fh.write('[{"item_id": 7, "invoice": "B"}, {"item_id": 8, "invoice": "C"}]')
+    lines = read_json_records(spark, os.path.join(folder, "day1.json"), "item_id bigint, invoice string")
+    assert sorted((r.item_id, r.invoice, r.file_name) for r in lines.collect()) == [
+        (1, "A", "day1.json"), (3, None, "day1.json")]
+    items = read_json_records(spark, os.path.join(folder, "list.json"), "item_id bigint, invoice string", True)
+    assert sorted((r.item_id, r.invoice) for r in items.collect()) == [(7, "B"), (8, "C")]
