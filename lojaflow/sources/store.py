@@ -165,3 +165,44 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder for ``name`` under the checkpoint root."""
     import uuid
     return f"{checkpoint_root(spark)}/lojaflow/{name}-{uuid.uuid4().hex[:12]}"
+
+
+class KeyRangeTable:
+    """A table partitioned by ranges of one non-negative integer key (``key div range_size``); a merge rewrites
+    only the ranges its updates touch.
+
+    Keys that grow over time (movement ids) put edits of recent rows into the last few ranges, so a merge reads
+    and writes a small part of the table instead of all of it. The merged ranges are materialised in the
+    checkpoint folder before they replace the stored ones (dynamic partition overwrite), so no job overwrites
+    files it is still reading. The replacement is per range, not atomic over the whole table; a merge that
+    fails half-way is completed by running it again, as merges keep the latest version per key.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, range_size: int = 1_000_000,
+                 range_col: str = "key_range"):
+        self.spark, self.root, self.key = spark, root.rstrip("/"), key
+        self.range_size, self.range_col = range_size, range_col
+
+    def _exists(self) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.root)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+    def _stored(self) -> DataFrame | None:
+        return self.spark.read.parquet(self.root) if self._exists() else None
+
+    def read(self) -> DataFrame | None:
+        rows = self._stored()
+        return None if rows is None else rows.drop(self.range_col)
+
+    def merge(self, updates: DataFrame, merge_rows) -> None:
+        """Replace the touched ranges with ``merge_rows(current rows of those ranges or None, updates)``."""
+        upd = updates.withColumn(self.range_col, F.floor(F.col(self.key) / F.lit(self.range_size)).cast("bigint"))
+        stored = self._stored()
+        current = None
+        if stored is not None:
+            touched = [r[0] for r in upd.select(self.range_col).distinct().collect()]
+            current = stored.where(F.col(self.range_col).isin(touched)).select(*upd.columns)
+        merged = merge_rows(current, upd).checkpoint(eager=True)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(self.range_col).parquet(self.root))

@@ -152,3 +152,25 @@ def test_json_records_drop_malformed_and_keep_file_names(spark, scratch):
         (1, "A", "day1.json"), (3, None, "day1.json")]
     items = read_json_records(spark, os.path.join(folder, "list.json"), "item_id bigint, invoice string", True)
     assert sorted((r.item_id, r.invoice) for r in items.collect()) == [(7, "B"), (8, "C")]
+
+
+def test_key_range_table_rewrites_only_touched_ranges(spark, scratch):
+    import datetime as dt
+    import os
+    from lojaflow.operators.replication import latest_merge
+    from lojaflow.sources.store import KeyRangeTable
+    schema = "movement_id bigint, changed_at timestamp_ntz, net int"
+    t = [dt.datetime(2026, 6, 1, h) for h in range(9, 13)]
+    table = KeyRangeTable(spark, os.path.join(scratch, "replica"), "movement_id", range_size=10)
+
+    def latest(current, updates):
+        return latest_merge(current, updates, ["movement_id"], "changed_at")
+
+    table.merge(spark.createDataFrame([(1, t[0], 10), (15, t[0], 150), (25, t[0], 250)], schema), latest)
+    untouched = sorted(os.listdir(os.path.join(scratch, "replica", "key_range=2")))
+    # An edit of movement 15, an older version of movement 1 arriving late, and a new movement 16.
+    table.merge(spark.createDataFrame([(15, t[1], 151), (16, t[1], 160)], schema), latest)
+    table.merge(spark.createDataFrame([(1, t[0].replace(hour=8), 9)], schema), latest)
+    got = sorted((r.movement_id, r.net) for r in table.read().collect())
+    assert got == [(1, 10), (15, 151), (16, 160), (25, 250)]
+    assert sorted(os.listdir(os.path.join(scratch, "replica", "key_range=2"))) == untouched
