@@ -66,19 +66,25 @@ def _literal(value, dtype: T.DataType) -> Column:
     return F.lit(value).cast(dtype)
 
 
+ONE_TASK_ROWS = 1_000_000
+
+
 def global_row_number(df: DataFrame, keys: list[Column], rank_col: str = "rank", bands: int = 64,
-                      sample_size: int = 20_000) -> DataFrame:
+                      sample_size: int = 20_000, one_task_rows: int = ONE_TASK_ROWS) -> DataFrame:
     """Add the 1-based position of every row in the ascending order of ``keys`` (nulls first), in parallel.
 
     Write each key so that its natural ascending order is the wanted one (for example ``price.isNull()`` before
     ``price`` for nulls last). Band bounds are quantiles of a bounded sample of the composite key; rows are
     numbered inside their band and shifted by the sizes of the bands before it, so no task holds more than about
     one band even when one leading key value (one product) covers much of the table. Keys should make rows
-    unique, or ties are numbered in an arbitrary order.
+    unique, or ties are numbered in an arbitrary order. An input counted at no more than ``one_task_rows`` rows
+    is numbered by one sorted task, which is cheaper than sampling.
     """
     keyed = df.withColumn("_k", F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)]))
     kt = keyed.schema["_k"].dataType
     n = keyed.count()
+    if n <= one_task_rows:
+        return keyed.withColumn(rank_col, F.row_number().over(Window.orderBy("_k")).cast("bigint")).drop("_k")
     fraction = min(1.0, sample_size / n) if n else 1.0
     sample = [r[0] for r in keyed.select("_k").sample(fraction=fraction, seed=17).orderBy("_k").collect()]
     step = max(1, len(sample) // bands)
