@@ -140,3 +140,26 @@ def test_collection_stream_once_per_product_and_day_across_restart(spark, scratc
         assert all(g.collected_at.date() == day for g in group)
     fetched = {(r.product_code, r[1]) for r in blocks.select("product_code", F.to_date("fetched_at")).collect()}
     assert set(per_key) <= fetched
+
+
+def test_log_summary_stream_over_raw_log_files(spark, scratch):
+    from lojaflow.sources.json_logs import read_log_lines
+    from lojaflow.sources.store import VersionedTable
+    from lojaflow.streaming.logs import stream_log_summary
+    logs = os.path.join(scratch, "logs", "node1")
+    os.makedirs(logs)
+    with open(os.path.join(logs, "sync_2026-06-01.json"), "w") as fh:
+        fh.write('{"kind":"saved","rows":4}\n\n{"kind":"error"}\n{"kind":"saved",\n')
+    work = os.path.join(scratch, "work")
+    stream_log_summary(read_log_lines(spark, os.path.join(scratch, "logs"), stream=True), f"{work}/summary",
+                       f"{work}/checkpoint")
+    with open(os.path.join(logs, "sync_2026-06-02.json"), "w") as fh:
+        fh.write('{"kind":"schema"}\n{"kind":"saved","rows":3}\n')
+    stream_log_summary(read_log_lines(spark, os.path.join(scratch, "logs"), stream=True), f"{work}/summary",
+                       f"{work}/checkpoint")
+    got = {str(r.day): (r.rows_saved, r.saves, r.errors, r.schema_events, r.events)
+           for r in VersionedTable(spark, f"{work}/summary").read().collect()}
+    assert got == {"2026-06-01": (4, 1, 1, 0, 2), "2026-06-02": (3, 1, 0, 1, 2)}
+    batch = summarize_events(log_events(read_log_lines(spark, os.path.join(scratch, "logs"))))
+    assert sorted(tuple(r) for r in batch.select("day", "rows_saved", "events").collect()) == \
+        sorted((r.day, r.rows_saved, r.events) for r in VersionedTable(spark, f"{work}/summary").read().collect())
