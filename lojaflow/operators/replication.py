@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from lojaflow.functions.columns import DEFAULT_AS_OF, latest_versions, since, ts_literal
 from lojaflow.functions.sizing import broadcast_if_small
-from lojaflow.sources.store import VersionedTable
+from lojaflow.sources.store import KeyRangeTable, VersionedTable
 
 MOVEMENT_KEY, MOVEMENT_VERSION = "movement_id", "changed_at"
 
@@ -113,6 +113,44 @@ def missing_key_backfill(source: DataFrame, target: DataFrame, keys: list[str],
     return current_rows(fresh, keys, version)
 
 
+def aligned(rows: DataFrame, target: DataFrame) -> DataFrame:
+    """``rows`` with the target's columns in the target's order; columns it lacks are null."""
+    have = set(rows.columns)
+    return rows.select(*[F.col(f.name) if f.name in have else F.lit(None).cast(f.dataType).alias(f.name)
+                         for f in target.schema.fields])
+
+
+INTEGER_KEY_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+
+
+def replica_store(spark: SparkSession, root: str, spec: TableSpec, schema: T.StructType):
+    """Where a replica lives: partitioned by key range when its key is one integer column (merges then rewrite
+    only the ranges they touch), else a versioned table. An existing replica keeps its layout."""
+    names = _children(spark, root)
+    if any(n.startswith("v") and n[1:].isdigit() for n in names):
+        return VersionedTable(spark, root)
+    key_type = schema[spec.keys[0]].dataType if len(spec.keys) == 1 and spec.keys[0] in schema.names else None
+    if isinstance(key_type, INTEGER_KEY_TYPES):
+        return KeyRangeTable(spark, root, spec.keys[0])
+    return VersionedTable(spark, root)
+
+
+def open_replica(spark: SparkSession, root: str) -> DataFrame | None:
+    """The current rows of a replica written by :func:`replicate_tables`, whichever layout it has."""
+    names = _children(spark, root)
+    ranged = [n for n in names if n.startswith("key_range=")]
+    if ranged:
+        return spark.read.parquet(root).drop("key_range")
+    return VersionedTable(spark, root).read()
+
+
+def _children(spark: SparkSession, root: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(root)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def latest_merge(target: DataFrame | None, updates: DataFrame, keys: list[str], version: str | None) -> DataFrame:
     """Upsert where an older version never replaces a newer one: the latest row per key of both sides.
 
@@ -120,7 +158,7 @@ def latest_merge(target: DataFrame | None, updates: DataFrame, keys: list[str],
     anti join, which needs no shuffle of the target when the touched keys are few enough to broadcast."""
     if target is None:
         return current_rows(updates, keys, version)
-    updates = updates.select(*target.columns)
+    updates = aligned(updates, target)
     touched = broadcast_if_small(updates.select(*keys).distinct())
     untouched = target.join(touched, keys, "left_anti")
     regrouped = current_rows(target.join(touched, keys, "left_semi").unionByName(updates), keys, version)
@@ -190,29 +228,40 @@ def replicate_tables(spark: SparkSession, sources: dict[str, DataFrame], replica
             continue
         try:
             src = sources[name]
-            store = VersionedTable(spark, f"{replica_root}/{name}")
+            store = replica_store(spark, f"{replica_root}/{name}", spec, src.schema)
+            ranged = isinstance(store, KeyRangeTable)
             target = store.read()
             if target is not None:
                 evolved, log = schema_evolve(target, src.schema)
+                changed = False
                 for r in log.collect():
                     events.append((name, "schema", 0, r.action, f"{r.column_name}: {r.type_before} -> "
                                    f"{r.type_after} ({r.status})", at))
+                    changed = changed or r.status == "applied"
                 target = evolved
+                if changed and ranged:
+                    store.replace_all(evolved)
+                    target = store.read()
             keys = list(spec.keys)
             if spec.kind == "movement":
                 batch = lookback_upsert(src, keys, spec.change_column, as_of, days)
-                merged = latest_merge(target, batch, keys, spec.change_column)
+
+                def combine(current, updates, keys=keys, version=spec.change_column):
+                    return latest_merge(current, updates, keys, version)
             else:
                 key = keys[0]
                 mark = None if target is None else target.agg(F.max(key)).collect()[0][0]
                 batch = incremental_append(src, key, spec.change_column, mark)
-                merged = batch if target is None else target.unionByName(batch.select(*target.columns))
+
+                def combine(current, updates):
+                    return updates if current is None else current.unionByName(aligned(updates, current))
             counted = batch.count()
-            if counted == 0 and target is not None:
-                continue
-            if target is None and counted == 0:
+            if counted == 0:
                 continue
-            store.commit(merged)
+            if ranged:
+                store.merge(batch, combine)
+            else:
+                store.commit(combine(target, batch))
             events.append((name, "saved", counted, None, None, at))
         except Exception as exc:  # one table's failure is an event, not the end of the cycle
             events.append((name, "error", 0, None, str(exc)[:300], at))

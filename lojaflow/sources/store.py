@@ -195,14 +195,23 @@ class KeyRangeTable:
         rows = self._stored()
         return None if rows is None else rows.drop(self.range_col)
 
+    def _ranged(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(self.range_col, F.floor(F.col(self.key) / F.lit(self.range_size)).cast("bigint"))
+
     def merge(self, updates: DataFrame, merge_rows) -> None:
-        """Replace the touched ranges with ``merge_rows(current rows of those ranges or None, updates)``."""
-        upd = updates.withColumn(self.range_col, F.floor(F.col(self.key) / F.lit(self.range_size)).cast("bigint"))
+        """Replace the touched ranges with ``merge_rows(current rows of those ranges or None, updates)``; both
+        carry the range column, and the stored rows keep all their columns."""
+        upd = self._ranged(updates)
         stored = self._stored()
         current = None
         if stored is not None:
             touched = [r[0] for r in upd.select(self.range_col).distinct().collect()]
-            current = stored.where(F.col(self.range_col).isin(touched)).select(*upd.columns)
+            current = stored.where(F.col(self.range_col).isin(touched))
         merged = merge_rows(current, upd).checkpoint(eager=True)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.range_col).parquet(self.root))
+
+    def replace_all(self, rows: DataFrame) -> None:
+        """Rewrite the whole table (after a schema change), materialised first as it may read the table."""
+        staged = self._ranged(rows.drop(self.range_col)).checkpoint(eager=True)
+        staged.write.mode("overwrite").partitionBy(self.range_col).parquet(self.root)

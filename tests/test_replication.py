@@ -174,3 +174,28 @@ def test_key_range_table_rewrites_only_touched_ranges(spark, scratch):
     got = sorted((r.movement_id, r.net) for r in table.read().collect())
     assert got == [(1, 10), (15, 151), (16, 160), (25, 250)]
     assert sorted(os.listdir(os.path.join(scratch, "replica", "key_range=2"))) == untouched
+
+
+def test_cycle_appends_and_upserts_into_key_range_replicas(spark, scratch):
+    import datetime as dt
+    from lojaflow.operators.replication import TableSpec, open_replica, replicate_tables
+    t = [dt.datetime(2026, 6, 20, h) for h in range(8, 14)]
+    mv = "movement_id bigint, changed_at timestamp_ntz, net int"
+    pr = "product_id bigint, name string"
+    specs = {"movements": TableSpec("movements", ("movement_id",), "changed_at", "movement"),
+             "products": TableSpec("products", ("product_id",), None, "master")}
+    first = {"movements": spark.createDataFrame([(1, t[0], 10), (2, t[0], 20)], mv),
+             "products": spark.createDataFrame([(1, "a"), (2, "b")], pr)}
+    replicate_tables(spark, first, scratch, specs)
+    # An edit of movement 1, a new movement; a new product and a new product column.
+    second = {"movements": spark.createDataFrame([(1, t[0], 10), (1, t[2], 11), (2, t[0], 20), (3, t[1], 30)], mv),
+              "products": spark.createDataFrame([(1, "a", "x"), (2, "b", "y"), (3, "c", "z")],
+                                                "product_id bigint, name string, unit string")}
+    events = {(r.table_name, r.kind): r for r in replicate_tables(spark, second, scratch, specs).collect()}
+    assert events[("movements", "saved")].rows == 3 and events[("products", "saved")].rows == 1
+    assert events[("products", "schema")].action == "ADD"
+    assert os.path.isdir(os.path.join(scratch, "movements", "key_range=0"))
+    movements = sorted((r.movement_id, r.net) for r in open_replica(spark, f"{scratch}/movements").collect())
+    assert movements == [(1, 11), (2, 20), (3, 30)]
+    products = sorted(tuple(r) for r in open_replica(spark, f"{scratch}/products").collect())
+    assert products == [(1, "a", None), (2, "b", None), (3, "c", "z")]
