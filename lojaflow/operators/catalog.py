@@ -102,6 +102,33 @@ def frequent_values(tables: dict[str, DataFrame], k: int = 3, counts: DataFrame
                       F.substring("value", 1, VALUE_TEXT_LIMIT).alias("value"), F.col("rows").cast("bigint"))
 
 
+def approx_frequent_values(tables: dict[str, DataFrame], k: int = 3, tracked: int = 10_000) -> DataFrame:
+    """The k most common non-null values per column, estimated: one aggregate per table keeps a frequent-items
+    sketch of ``tracked`` items per column, merged across partitions, so no value is shuffled. Counts are exact
+    while a column has fewer distinct values than ``tracked``. The sketch keeps k + 1 items so that a null item
+    can be dropped; ties are then ordered by text, as in the exact profile."""
+    parts = []
+    for name, df in sorted(tables.items()):
+        fields = df.schema.fields
+        if not fields:
+            continue
+        one = df.select(*[render(f.name, f.dataType).alias(f"_v{i}") for i, f in enumerate(fields)]).agg(
+            *[F.expr(f"approx_top_k(_v{i}, {int(k) + 1}, {int(tracked)})").alias(f"_t{i}")
+              for i in range(len(fields))])
+        cols = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.col(f"_t{i}").alias("top"))
+                         for i, f in enumerate(fields)])
+        items = one.select(F.inline(cols)).select(F.lit(name).alias("table_name"), "column_name",
+                                                  F.explode("top").alias("item"))
+        parts.append(items.select("table_name", "column_name", F.col("item.item").alias("value"),
+                                  F.col("item.count").cast("bigint").alias("rows")).where(F.col("value").isNotNull()))
+    out = reduce(DataFrame.unionByName, parts)
+    # At most k + 1 rows per column, so this window is small.
+    w = Window.partitionBy("table_name", "column_name").orderBy(F.desc("rows"), F.asc("value"))
+    ranked = out.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.select("table_name", "column_name", F.col("rank").cast("int"),
+                         F.substring("value", 1, VALUE_TEXT_LIMIT).alias("value"), "rows")
+
+
 def dominant_value_rules(tables: dict[str, DataFrame], share: float = 0.85,
                          counts: DataFrame | None = None) -> DataFrame:
     """Columns whose most common value covers strictly more than ``share`` of all rows (nulls counted)."""

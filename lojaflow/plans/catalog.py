@@ -30,6 +30,10 @@ def run_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.frequent_values(_tables(spark, data_dir))
 
 
+def run_approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.approx_frequent_values(_tables(spark, data_dir))
+
+
 def run_dominant_value_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.dominant_value_rules(_tables(spark, data_dir))
 

@@ -87,3 +87,14 @@ def test_search_and_answers_on_catalog(spark, sf001):
     assert ans[2].status == "no_terms" and ans[2].tables is None
     assert ans[1].status == "ok" and ans[1].tables[0] in ("ncm_rules", "products")
     assert ans[1].document.startswith("# " + ans[1].top_table)
+
+
+def test_approx_frequent_values_agree_with_exact_on_small_columns(spark):
+    df = spark.createDataFrame([(1, "a", None), (2, "a", 5), (3, "b", 5), (4, "a", 5), (5, "c", 7), (6, "b", None)],
+                               "id bigint, s string, n int")
+    approx = {(r.column_name, r.rank): (r.value, r.rows) for r in catalog.approx_frequent_values({"t": df}).collect()}
+    assert approx[("s", 1)] == ("a", 3) and approx[("s", 2)] == ("b", 2) and approx[("s", 3)] == ("c", 1)
+    assert approx[("n", 1)] == ("5", 3) and approx[("n", 2)] == ("7", 1) and ("n", 3) not in approx
+    exact = {(r.column_name, r.rank): (r.value, r.rows) for r in catalog.frequent_values({"t": df}).collect()
+             if r.column_name in ("s", "n")}
+    assert exact == {k: v for k, v in approx.items() if k[0] in ("s", "n")}
