@@ -71,25 +71,35 @@ def column_profile(tables: dict[str, DataFrame], counts: DataFrame | None = None
         F.col("distinct_count").cast("bigint"))
 
 
-def approx_column_profile(tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
-    """Profile per column with the distinct count estimated by HyperLogLog++ (one aggregate per table, no
-    shuffle of values); rows and null fractions stay exact."""
+def approx_column_profile(tables: dict[str, DataFrame], lg_k: int = 14) -> DataFrame:
+    """Profile per column with the distinct count estimated by an HLL sketch of 2^``lg_k`` buckets (14 gives a
+    relative standard error near 0.8%, keeping estimates within 5% of the exact count); rows and null fractions
+    stay exact.
+
+    Each table is one aggregate over its rows: every column's 64-bit value hash feeds its own sketch, sketches
+    are filled map-side and merged, and no value is shuffled.
+    """
+    spark = next(iter(tables.values())).sparkSession
     parts = []
     for name, df in sorted(tables.items()):
+        fields = df.schema.fields
         aggs = [F.count(F.lit(1)).alias("_rows")]
-        for i, f in enumerate(df.schema.fields):
-            aggs += [F.count(F.col(f.name)).alias(f"_n{i}"), F.approx_count_distinct(f.name, rsd).alias(f"_d{i}")]
+        for i, f in enumerate(fields):
+            h = F.when(F.col(f.name).isNotNull(), F.xxhash64(F.col(f.name)))
+            aggs += [F.count(F.col(f.name)).alias(f"_n{i}"),
+                     F.hll_sketch_estimate(F.hll_sketch_agg(h, lg_k)).alias(f"_d{i}")]
         one = df.agg(*aggs)
-        cols = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.lit(i + 1).alias("ordinal"),
-                                  F.lit(sql_type(f.dataType)).alias("data_type"), F.col(f"_n{i}").alias("nn"),
-                                  F.col(f"_d{i}").alias("d")) for i, f in enumerate(df.schema.fields)])
-        parts.append(one.select(F.lit(name).alias("table_name"), F.col("_rows").alias("rows"),
-                                F.inline(cols)))
-    out = reduce(DataFrame.unionByName, parts)
+        cols = F.array(*[F.struct(F.lit(i + 1).alias("ordinal"), F.col(f"_n{i}").alias("nn"),
+                                  F.col(f"_d{i}").alias("d")) for i in range(len(fields))])
+        parts.append(one.select(F.lit(name).alias("table_name"), F.col("_rows").alias("rows"), F.inline(cols)))
+    stats = reduce(DataFrame.unionByName, parts)
+    cat = column_catalog(spark, tables).select("table_name", "column_name", "ordinal", "data_type")
+    out = cat.join(stats, ["table_name", "ordinal"], "left")
+    rows = F.coalesce(F.col("rows"), F.lit(0))
     return out.select("table_name", "column_name", F.col("ordinal").cast("int"), "data_type",
-                      F.col("rows").cast("bigint"),
-                      ((F.col("rows") - F.col("nn")) / F.col("rows")).cast("double").alias("null_fraction"),
-                      F.col("d").cast("double").alias("distinct_estimate"))
+                      rows.cast("bigint").alias("rows"),
+                      F.when(rows > 0, (rows - F.col("nn")) / rows).cast("double").alias("null_fraction"),
+                      F.coalesce(F.col("d"), F.lit(0)).cast("double").alias("distinct_estimate"))
 
 
 def frequent_values(tables: dict[str, DataFrame], k: int = 3, counts: DataFrame | None = None) -> DataFrame:
