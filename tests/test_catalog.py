@@ -97,3 +97,13 @@ def test_approx_frequent_values_agree_with_exact_on_small_columns(spark):
     exact = {(r.column_name, r.rank): (r.value, r.rows) for r in catalog.frequent_values({"t": df}).collect()
              if r.column_name in ("s", "n")}
     assert exact == {k: v for k, v in approx.items() if k[0] in ("s", "n")}
+
+
+def test_approx_profile_all_null_column_and_empty_table(spark):
+    full = spark.createDataFrame([(1, None), (2, None), (2, None)], "id bigint, note string")
+    empty = spark.createDataFrame([], "id bigint, note string")
+    got = {(r.table_name, r.column_name): (r.rows, r.null_fraction, r.distinct_estimate)
+           for r in catalog.approx_column_profile({"full": full, "empty": empty}).collect()}
+    assert got[("full", "note")] == (3, 1.0, 0.0)
+    assert got[("full", "id")][:2] == (3, 0.0) and round(got[("full", "id")][2]) == 2
+    assert got[("empty", "id")] == (0, None, 0.0) and got[("empty", "note")] == (0, None, 0.0)
