@@ -44,3 +44,11 @@ def test_line_scan_reads_only_needed_columns(spark, sf0001):
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line and "movement_lines" in line)
     read = scan[scan.index("ReadSchema: struct<") + len("ReadSchema: struct<"):]
     assert "ncm" not in read and "cest" not in read and "cbs" not in read
+
+
+@pytest.mark.parametrize("job", [prices.run_select_offers, prices.run_product_photo_selection,
+                                 prices.run_saved_link_refresh], ids=lambda f: f.__name__)
+def test_per_group_limits_run_before_the_shuffle(spark, sf0001, job):
+    """First-n-per-group filters plan as partial group limits, so a product with very many rows never reaches
+    one task whole."""
+    assert "WindowGroupLimit" in _plan(job(spark, sf0001))
