@@ -8,8 +8,8 @@ writes its completed hours, with one total row per hour, to its own folder.
 When the input is finite and fully read (a run over a stored table), the hours still open are complete too:
 :func:`close_open_hours` writes them with the same aggregation in batch.
 
-An observation arriving after the watermark has passed its hour is dropped, as its hour was already written;
-the watermark delay (one hour by default) sets how late a collection may report.
+An observation arriving after its hour was written is dropped (Spark judges late rows against the previous
+micro-batch's watermark); the watermark delay (one hour by default) sets how late a collection may report.
 """
 
 from __future__ import annotations

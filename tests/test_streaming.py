@@ -163,3 +163,19 @@ def test_log_summary_stream_over_raw_log_files(spark, scratch):
     batch = summarize_events(log_events(read_log_lines(spark, os.path.join(scratch, "logs"))))
     assert sorted(tuple(r) for r in batch.select("day", "rows_saved", "events").collect()) == \
         sorted((r.day, r.rows_saved, r.events) for r in VersionedTable(spark, f"{work}/summary").read().collect())
+
+
+def test_coverage_stream_drops_observations_behind_the_watermark(spark, scratch):
+    h = dt.datetime(2026, 6, 1, 10)
+    # Late rows are judged against the previous batch's watermark, so the 10:00 hour is written in the third
+    # batch and the fourth file, for 10:50, arrives after it: too late to count.
+    files = [[_obs(1, h + dt.timedelta(minutes=5), "A", "X")],
+             [_obs(2, h + dt.timedelta(hours=2, minutes=10), "B", "X")],
+             [_obs(3, h + dt.timedelta(hours=2, minutes=20), "D", "X")],
+             [_obs(4, h + dt.timedelta(minutes=50), "C", "X")]]
+    data, work = os.path.join(scratch, "data"), os.path.join(scratch, "work")
+    _write_files(spark, data, "price_history", files)
+    out = jobs.run_stream_competitor_coverage(spark, data, work, max_files=1)
+    got = {(str(r.hour), r.is_total, r.competitor): (r.products, r.observations) for r in out.collect()}
+    assert got[("2026-06-01 10:00:00", False, "X")] == (1, 1)
+    assert got[("2026-06-01 12:00:00", False, "X")] == (2, 2)
