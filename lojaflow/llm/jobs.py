@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from lojaflow.llm.labelled import labelled_sample, part_of_key
 from lojaflow.llm.licenses import scan_licenses
+from lojaflow.llm.near_copies import near_copies
 from lojaflow.llm.pages import extract_text
 from lojaflow.llm.quality import fit_quality, score_quality
 from lojaflow.llm.secrets import FORMATS, find_secrets, fit_random_strings, secret_samples
 from lojaflow.llm.toxicity import fit_toxicity, score_toxicity
+from lojaflow.llm.vectors import near_vectors
 
 #: Labelled documents that a classifier is fitted on, at most.
 QUALITY_SAMPLE, TOXICITY_SAMPLE = 3_000, 6_000
@@ -66,3 +68,13 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.size("base_spans") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind, _, _ in FORMATS
     ]
     return found.select("doc_id", *counts, F.sha2(_listed("base_spans"), 256).alias("base_sha256"), _listed("spans").alias("spans"))
+
+
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near copies among all documents: doc_id, class_id (smallest doc_id of the class) and kept."""
+    return near_copies(_table(spark, data_dir, "documents"))
+
+
+def vector_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near copies among all embeddings with equal labels; see near_vectors for the columns."""
+    return near_vectors(_table(spark, data_dir, "embeddings"))
