@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lojaflow.llm.labelled import labelled_sample, part_of_key
+from lojaflow.llm.leaks import build_index, find_leaks
 from lojaflow.llm.licenses import scan_licenses
 from lojaflow.llm.near_copies import near_copies
 from lojaflow.llm.pages import extract_text
@@ -78,3 +79,9 @@ def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near copies among all embeddings with equal labels; see near_vectors for the columns."""
     return near_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item found in a document; see find_leaks for the columns. Clean documents have no row."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return find_leaks(docs, build_index(docs, _table(spark, data_dir, "benchmark")))

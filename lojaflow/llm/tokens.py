@@ -60,6 +60,23 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+class SpanHashes:
+    """Hashes of any spans of a byte array; equal bytes have equal hashes wherever they stand."""
+
+    def __init__(self, data: np.ndarray, values: np.ndarray = _BYTE_VALUES):
+        up, self.down = _power_tables(len(data))
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(values[data] * up[: len(data)], out=self.sums[1:])
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * self.down[starts])
+
+
+def runs(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The places first[i], first[i] + 1, ... of all runs of counts[i] places, one run after another."""
+    return np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
 @dataclass
 class Block:
     """The rows from start on of a text column: row start + i has the bytes from offsets[i] to offsets[i + 1]."""
@@ -120,10 +137,8 @@ def hash_words(block: Block, inside: np.ndarray = ALPHANUMERIC, stem: int | None
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends)
     if stem:
         ends = np.minimum(ends, starts + stem)
-    up, down = _power_tables(n)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_LOWER_VALUES[block.data] * up[:n], out=sums[1:])
-    return Words(mix((sums[ends] - sums[starts]) * down[starts]), np.searchsorted(starts, block.offsets), starts, ends)
+    hashes = SpanHashes(block.data, _LOWER_VALUES).of(starts, ends)
+    return Words(hashes, np.searchsorted(starts, block.offsets), starts, ends)
 
 
 def hash_word(word: str) -> int:
