@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lojaflow.llm import language_model
 from lojaflow.llm.labelled import labelled_sample, part_of_key
 from lojaflow.llm.leaks import build_index, find_leaks
 from lojaflow.llm.licenses import scan_licenses
 from lojaflow.llm.near_copies import near_copies
 from lojaflow.llm.pages import extract_text
+from lojaflow.llm.pieces import decode, encode, load_pieces
 from lojaflow.llm.quality import fit_quality, score_quality
 from lojaflow.llm.secrets import FORMATS, find_secrets, fit_random_strings, secret_samples
 from lojaflow.llm.toxicity import fit_toxicity, score_toxicity
@@ -85,3 +89,27 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item found in a document; see find_leaks for the columns. Clean documents have no row."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return find_leaks(docs, build_index(docs, _table(spark, data_dir, "benchmark")))
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document by a model of nine tenths of them; held_out marks the other tenth."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = part_of_key("doc_id", 10) == 0
+    model = language_model.train(docs.where(~held_out))
+    scored = language_model.score(docs, model)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "lm.n_tokens", "lm.n_known", F.lit(model.totals["tokens"]).cast("long").alias("train_tokens"), "lm.base_score", "lm.score"
+    )
+
+
+def piece_file() -> str:
+    """The SentencePiece model in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded and decoded again: doc_id, pieces (ids), n_pieces, the decoded text, and whether it is equal."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("original"))
+    table = load_pieces(piece_file())
+    restored = decode(encode(docs.withColumn("text", F.col("original")), table), table)
+    return restored.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), "text", (F.col("text") == F.col("original")).alias("restored"))
