@@ -74,6 +74,7 @@ def _counted(parts: int) -> Callable:
 
         def gathered() -> pa.RecordBatch:
             before, tokens, counts = (np.concatenate(x) for x in zip(*held))
+            held.clear()
             keys, row, counts = _sums(_pair(before, tokens), counts)
             part = _part(keys, parts)
             order = np.lexsort((before[row], part))
@@ -90,7 +91,6 @@ def _counted(parts: int) -> Callable:
                 held.append((before[row], tokens[row], counts))
                 if sum(len(x[0]) for x in held) > GATHERED:
                     yield gathered()
-                    held = []
         if held:
             yield gathered()
 
@@ -237,7 +237,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
         total = model.totals
         for texts in batches:
             results = [np.zeros((4, 0))]
-            for block in text_blocks(texts, 4_000_000):
+            for block in text_blocks(texts, 3_000_000):
                 before, tokens, first = _tokens(block)
                 words, which = np.unique(np.concatenate([before, tokens]), return_inverse=True)
                 known = _lookup(model, files, "words", "sums", words, 48).astype(float)
