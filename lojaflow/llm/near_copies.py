@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lojaflow.llm.graph import components
 from lojaflow.llm.tokens import hash_words, mix, text_blocks
+from lojaflow.sources.store import checkpoint_root
 
 #: Words in a shingle, and the share of common shingles from which two texts are near copies.
 SHINGLE, SIMILAR = 5, 0.8
@@ -130,26 +131,29 @@ def near_copy_classes(docs: DataFrame, rounds: int = 3) -> DataFrame:
     ones, are one text. Null keys come last.
 
     Texts with an equal order sketch are candidates. They aren't all paired: each is compared with one text of the
-    sketch's group, and in later rounds, with another choice of that text, only where a group still spans several classes.
+    sketch's group: the one that shares most sketches with others, as the origin of many copies does. In later rounds it is
+    another text of the group, and only groups that still span several classes are looked at.
     So the work grows with the number of texts however large the groups are.
     """
     keyed = docs.select(content_key(F.col("text")).alias("content"), "doc_id", "text")
     least_id = F.min("doc_id").alias("doc_id")
     contents = keyed.groupBy("content").agg(least_id)
+    checkpoint_root(docs.sparkSession)
     sketched = (
         keyed.mapInArrow(_sketched, "content long, doc_id long, shingles int, sketches array<long>")
-        .groupBy("content").agg(F.first("shingles").alias("shingles"), F.first("sketches").alias("sketches"))
+        .groupBy("content").agg(F.first("shingles").alias("shingles"), F.first("sketches").alias("sketches")).checkpoint()
         .select("content", "shingles", F.explode("sketches").alias("sketch"))
     )
-    shared = sketched.groupBy("sketch").agg(F.count("*").alias("texts")).where("texts > 1").select("sketch")
-    members = sketched.join(shared, "sketch").checkpoint()
+    shared = sketched.groupBy("sketch").agg(F.count("*").alias("texts")).where("texts > 1")
+    partners = sketched.join(shared, "sketch").groupBy("content", "shingles").agg(F.collect_list("sketch").alias("sketches"), F.sum("texts").alias("partners"))
+    members = partners.checkpoint().select("content", "shingles", "partners", F.explode("sketches").alias("sketch"))
     texts = keyed.join(members.select("content").distinct(), "content").groupBy("content").agg(F.first("text").alias("text")).checkpoint()
     roots = links = None
     for turn in range(rounds):
         placed = members.withColumn("root", F.col("content"))
         if roots is not None:
             placed = members.join(roots, members.content == roots.node, "left").select(*members.columns, F.coalesce("root", "content").alias("root"))
-        order = F.xxhash64("content", F.lit(turn), *([F.col("sketch")] if turn else []))
+        order = F.xxhash64("content", "sketch", F.lit(turn)) if turn else F.struct(-F.col("partners"), F.xxhash64("content"))
         chosen = placed.groupBy("sketch").agg(
             F.min_by(F.struct("content", "root", "shingles"), order).alias("chosen"), F.min("root").alias("low"), F.max("root").alias("high")
         ).where("low != high")
