@@ -14,6 +14,8 @@ from lojaflow.llm.tokens import Block, text_blocks
 
 #: Bytes that a filter sees at once, positions in a chunk, and the step from a chunk to the next, which overlaps it.
 WIDTH, CHUNK, STEP = 5, 512, 448
+#: A small sample is passed over until it has given so many steps.
+LEAST_STEPS = 300
 
 
 @dataclass
@@ -72,12 +74,12 @@ def fit_quality(sample: pa.Table, filters: int = 12, passes: int = 8, rate: floa
         random.normal(0, 0.3, filters).astype(np.float32),
         np.zeros(1, np.float32),
     )
-    blocks = list(text_blocks(sample.column("text"), 150_000))
+    blocks = list(text_blocks(sample.column("text"), 40_000))
     labels = sample.column("label").to_numpy()
     first_moments = [np.zeros_like(p) for p in net.parameters()]
     second_moments = [np.zeros_like(p) for p in net.parameters()]
     step = 0
-    for _ in range(passes):
+    for _ in range(max(passes, LEAST_STEPS // max(1, len(blocks)))):
         for i in random.permutation(len(blocks)):
             chunks, first = _chunks(blocks[i])
             truth = labels[blocks[i].start : blocks[i].start + len(first) - 1]

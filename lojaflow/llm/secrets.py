@@ -30,20 +30,20 @@ def fit_random_strings(samples: DataFrame) -> list[float]:
     """Log likelihood ratios of character pairs, random strings against identifiers, from labelled samples.
 
     ``samples`` has the columns token and label: 1 for random strings, 0 for ordinary identifiers. Spark counts the
-    pairs and at most 2 x 54 x 54 sums come to the driver. One more of each pair is counted, so a pair that no sample has
-    says little, and no samples at all make every ratio 0.
+    pairs and at most 2 x 54 x 54 sums come to the driver. No samples at all make every ratio 0.
     """
-    n = len(_STATES)
     states = samples.select("label", _states(F.col("token")).alias("token")).where(F.length("token") > 1)
     pairs = states.select("label", F.explode(F.transform(F.sequence(F.lit(1), F.length("token") - 1), lambda i: F.substring("token", i, 2))).alias("pair"))
     counts = {(row.label, row.pair): row["count"] for row in pairs.groupBy("label", "pair").count().collect()}
-    ratios = []
-    for a in _STATES:
-        totals = [n + sum(counts.get((label, a + b), 0) for b in _STATES) for label in (0, 1)]
-        for b in _STATES:
-            ordinary, random = ((1 + counts.get((label, a + b), 0)) / totals[label] for label in (0, 1))
-            ratios.append(round(log(random / ordinary), 3))
-    return ratios
+
+    def chances(label: int) -> list[float]:
+        """The chance of each state after each other one, which leans on that of the state alone where pairs are few."""
+        n = {(a, b): counts.get((label, a + b), 0) for a in _STATES for b in _STATES}
+        alone = {b: (1 + sum(n[a, b] for a in _STATES)) / (len(_STATES) + sum(n.values())) for b in _STATES}
+        after = {a: sum(n[a, b] for b in _STATES) for a in _STATES}
+        return [(n[a, b] + 5 * alone[b]) / (after[a] + 5) for a in _STATES for b in _STATES]
+
+    return [round(log(random / ordinary), 3) for ordinary, random in zip(chances(0), chances(1))]
 
 
 def randomness(token: Column, ratios: list[float]) -> Column:
