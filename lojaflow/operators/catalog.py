@@ -7,8 +7,10 @@ whose counts (aggregated map-side) give null fractions, distinct counts, frequen
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,9 +68,9 @@ def column_profile(tables: dict[str, DataFrame], counts: DataFrame | None = None
         F.count("value").alias("distinct_count"))
     cat = column_catalog(spark, tables).select("table_name", "column_name", "ordinal", "data_type")
     return cat.join(per, ["table_name", "column_name"], "left").select(
-        "table_name", "column_name", "ordinal", "data_type", F.col("rows").cast("bigint"),
+        "table_name", "column_name", "ordinal", "data_type", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
         (F.coalesce(F.col("nulls"), F.lit(0)) / F.col("rows")).cast("double").alias("null_fraction"),
-        F.col("distinct_count").cast("bigint"))
+        F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count"))
 
 
 def approx_column_profile(tables: dict[str, DataFrame], lg_k: int = 14) -> DataFrame:
@@ -355,48 +357,40 @@ def table_documents(catalog: DataFrame, columns: DataFrame, relationships: DataF
     return j.select("table_name", text.alias("document"))
 
 
-KEY_WORDS = ["code", "id", "number", "name", "description", "date", "total", "value", "quantity", "price",
-             "cost", "amount"]
+def catalog_qa_pairs(entities: DataFrame, columns: DataFrame, relationships: DataFrame,
+                     keys: dict[str, list[str]]) -> DataFrame:
+    """Questions that the catalog itself can answer, as (entity, question, answer, confidence).
 
-
-def catalog_qa_pairs(entities: DataFrame, columns: DataFrame, relationships: DataFrame, keys: dict[str, list[str]],
-                     max_keys: int = 2000, key_words=KEY_WORDS) -> DataFrame:
-    """Question/answer rows: up to three per entity (0.8), one per key or keyword column (0.6) and one per
-    declared foreign key, at most ``max_keys`` (0.7)."""
+    Per entity: what is held on it (0.8). Per table: what tells its rows apart (0.8). Per column that is a key or
+    has a stated meaning: that meaning and the type (0.6). Per declared foreign key: how the tables join (0.7).
+    """
     spark = entities.sparkSession
-    pk = spark.createDataFrame([(t, ", ".join(k)) for t, k in keys.items()], "t0 string, pk string")
-    e = entities.select("entity", F.col("tables")[0].alias("t0"), "tables").join(pk, "t0", "left")
-    rows = [F.struct(F.format_string("Where is the data about %s?", "entity").alias("question"),
-                     F.format_string("Main table: %s (entity: %s)", "t0", "entity").alias("answer")),
-            F.when(F.col("pk").isNotNull(), F.struct(
-                F.format_string("How is a %s identified?", "entity").alias("question"),
-                F.format_string("Primary key: %s.%s", "t0", "pk").alias("answer"))),
-            F.struct(F.format_string("Which tables belong to %s?", "entity").alias("question"),
-                     F.concat(F.lit("Tables: "), F.array_join("tables", ", ")).alias("answer"))]
-    ent = e.where(F.col("t0").isNotNull()).select("entity", F.explode(F.array(*rows)).alias("qa")) \
-        .where(F.col("qa").isNotNull()).select("entity", "qa.question", "qa.answer", F.lit(0.8).alias("confidence"))
-    kw = F.lit(False)
-    for w in key_words:
-        kw = kw | F.lower("column_name").contains(w)
-    col_q = columns.where(F.col("is_key") | kw).select(
+    held = entities.where(F.size("tables") > 0).select(
+        "entity", F.format_string("What is recorded on %s?", "entity").alias("question"),
+        F.concat_ws(" ", "description", F.concat(F.lit("See "), F.array_join("tables", ", "))).alias("answer"),
+        F.lit(0.8).alias("confidence"))
+    identity = spark.createDataFrame(
+        [(table, f"What tells the rows of {table} apart?", ", ".join(names), 0.8) for table, names in keys.items()],
+        "entity string, question string, answer string, confidence double")
+    meaning = columns.where(F.col("is_key") | F.col("meaning").isNotNull()).select(
         F.col("table_name").alias("entity"),
-        F.format_string("What is the column %s.%s?", "table_name", "column_name").alias("question"),
-        F.concat(F.lit("Meaning: "), F.coalesce(F.col("meaning"), F.col("column_name"))).alias("answer"),
+        F.format_string("What does %s say in %s?", "column_name", "table_name").alias("question"),
+        F.concat(F.coalesce("meaning", "column_name"), F.lit(", stored as "), "data_type").alias("answer"),
         F.lit(0.6).alias("confidence"))
-    fk = relationships.where(F.col("kind") == "fk").select("table_name", "column_name", "ref_table").distinct() \
-        .orderBy("table_name", "column_name", "ref_table").limit(max_keys)
-    fk_q = fk.select(F.col("table_name").alias("entity"),
-                     F.format_string("What does %s.%s reference?", "table_name", "column_name").alias("question"),
-                     F.format_string("References %s (foreign key to %s)", "ref_table", "ref_table").alias("answer"),
-                     F.lit(0.7).alias("confidence"))
-    return ent.unionByName(col_q).unionByName(fk_q).dropDuplicates(["entity", "question"])
-
-
-# Words dropped from questions before searching (Portuguese function words and generic catalog words).
-STOP_WORDS = sorted(set("""a o e de do da em com para por no na um uma os as se ao
-como onde qual quais quando quem que eu tu ele ela voce nos qual eh sao esta
-estao tem ha existe existem preciso quero saber gostaria por favor tabela campo
-coluna dado registro codigo valor preco qual a o que""".split()))
+    joins = relationships.where(F.col("kind") == "fk").select(
+        F.col("table_name").alias("entity"),
+        F.format_string("How do %s and %s join by %s?", "table_name", "ref_table", "column_name").alias("question"),
+        F.format_string("%s.%s = %s.%s", "table_name", "column_name", "ref_table", "ref_column").alias("answer"),
+        F.lit(0.7).alias("confidence"))
+    return held.unionByName(identity).unionByName(meaning).unionByName(joins).dropDuplicates(["entity", "question"])
+
+
+def stop_words(languages: Iterable[str] = ("english", "portuguese")) -> list[str]:
+    """Spark's own stop words of some languages, without accents."""
+    words = {word for language in languages for word in StopWordsRemover.loadDefaultStopWords(language)}
+    return sorted({word.lower().translate(str.maketrans(ACCENTED, UNACCENTED)) for word in words})
+
+
 ACCENTED = "áàâãäéèêëíìîïóòôõöúùûüçñ"
 UNACCENTED = "aaaaaeeeeiiiiooooouuuucn"
 
@@ -406,12 +400,12 @@ def fold(col: Column) -> Column:
     return F.translate(F.lower(col), ACCENTED, UNACCENTED)
 
 
-def question_terms(questions: DataFrame) -> DataFrame:
-    """(qid, term_no, term): accent-folded lower-case words of 3+ characters that are not stop words; repeats
-    are kept."""
+def question_terms(questions: DataFrame, ignored: list[str] | None = None) -> DataFrame:
+    """(qid, term_no, term): accent-folded lower-case words of 3+ characters without those ignored, by default
+    the stop words of English and Portuguese; repeats are kept."""
     words = F.split(F.trim(F.regexp_replace(fold(F.col("question")), r"[^a-z0-9 ]+", " ")), r"\s+")
     ex = questions.select("qid", F.posexplode(words).alias("term_no", "term"))
-    return ex.where((F.length("term") >= 3) & ~F.col("term").isin(STOP_WORDS))
+    return ex.where((F.length("term") >= 3) & ~F.col("term").isin(stop_words() if ignored is None else ignored))
 
 
 def name_score(name: Column, term: Column) -> Column:
@@ -508,7 +502,7 @@ def catalog_search(questions: DataFrame, tables: DataFrame, columns: DataFrame,
 def catalog_answers(questions: DataFrame, hits: DataFrame, documents: DataFrame, relationships: DataFrame,
                     rules: DataFrame) -> DataFrame:
     """One nested row per question: its hits (10 tables, 20 columns, 5 entities), the top table's document,
-    relationships of the top table or naming a term (20) and rules naming a term (15); questions without
+    all relationships of the top table or naming a term and all rules naming a term; questions without
     terms get status 'no_terms'."""
     terms = question_terms(questions)
     has_terms = terms.select("qid").distinct().withColumn("_ok", F.lit(True))
@@ -528,11 +522,11 @@ def catalog_answers(questions: DataFrame, hits: DataFrame, documents: DataFrame,
                           fold(F.col("ref_table")).contains(F.col("term")) |
                           fold(F.col("column_name")).contains(F.col("term"))).select("qid", "rel")
     rels = rel_top.unionByName(rel_term).dropDuplicates().groupBy("qid").agg(
-        F.slice(F.array_sort(F.collect_list("rel")), 1, 20).alias("relationships"))
+        F.array_sort(F.collect_list("rel")).alias("relationships"))
     rl = rules.select(F.concat_ws(" ", "table_name", "column_name", "value").alias("rule"), "meaning")
     rule_hits = terms.join(broadcast_if_small(rl), fold(F.col("rule")).contains(F.col("term")) |
                            fold(F.col("meaning")).contains(F.col("term"))).select("qid", "rule").dropDuplicates() \
-        .groupBy("qid").agg(F.slice(F.array_sort(F.collect_list("rule")), 1, 15).alias("rules"))
+        .groupBy("qid").agg(F.array_sort(F.collect_list("rule")).alias("rules"))
     out = questions.select("qid", "question").join(has_terms, "qid", "left")
     for part in [listed("table", 10), listed("column", 20), listed("entity", 5), doc.select("qid", "top_table",
                                                                                               "document"),

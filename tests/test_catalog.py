@@ -73,11 +73,11 @@ def test_search_scores_by_hand(spark):
     qa = spark.createDataFrame([("product", "Where is product?", "Main table: products")],
                                "entity string, question string, answer string")
     hits = {(r.qid, r.kind, r.item): r.score for r in catalog.catalog_search(q, tables, cols, ents, qa).collect()}
-    # terms: ficam, precos, dos, produtos ("onde" and "os" are dropped)
+    # terms: onde, ficam, precos, produtos ("os" and "dos" are dropped)
     assert (1, "table", "parties") not in hits
     assert all(k[0] == 1 for k in hits)
     terms = [r.term for r in catalog.question_terms(q).orderBy("term_no").collect()]
-    assert terms == ["ficam", "precos", "dos", "produtos"]
+    assert terms == ["onde", "ficam", "precos", "produtos"]
 
 
 def test_search_and_answers_on_catalog(spark, sf001):
