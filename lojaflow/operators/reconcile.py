@@ -62,7 +62,7 @@ TYPE_MAP = {
     "datetime": "timestamp", "datetime2": "timestamp", "smalldatetime": "timestamp", "date": "date",
     "time": "time", "text": "text", "ntext": "text", "xml": "text", "sql_variant": "text",
     "uniqueidentifier": "uuid", "binary": "bytea", "varbinary": "bytea", "image": "bytea",
-    "timestamp": "bytea",
+    "rowversion": "bytea", "timestamp": "timestamp",
     # Spark's own names, for catalogs read from DataFrames
     "integer": "integer", "boolean": "boolean", "double": "double precision", "string": "text",
 }
@@ -85,7 +85,7 @@ def normalized_type(col: str) -> F.Column:
 def schema_drift(source_columns: DataFrame, target_columns: DataFrame,
                  change_columns: list[str] = ("changed_at",)) -> DataFrame:
     """(table_name, action, column_name, type_before, type_after) to make each replica cover its source:
-    ADD when neither the name nor its first 63 characters exist in the replica (case-insensitive), ALTER when
+    ADD when the replica has no column of the name (case-insensitive), ALTER when
     the normalised types differ, MISSING_TABLE for tables the replica lacks; has_change_column flags tables
     with a change column."""
     s = source_columns.select("table_name", "column_name", normalized_type("data_type").alias("src_type"),
@@ -102,10 +102,7 @@ def schema_drift(source_columns: DataFrame, target_columns: DataFrame,
                        F.lit(None).cast("string").alias("type_after")))
     existing = s.join(present, F.col("table_name") == F.col("t_table"), "left_semi")
     exact = existing.join(t, (F.col("table_name") == F.col("t_table")) & (F.col("k") == F.col("tk")), "left")
-    short = t.select(F.col("t_table").alias("s_table"), F.col("tk").alias("sk"))
-    with_short = exact.join(short, (F.col("table_name") == F.col("s_table"))
-                            & (F.substring("k", 1, 63) == F.col("sk")), "left")
-    adds = with_short.where(F.col("tk").isNull() & F.col("sk").isNull()).select(
+    adds = exact.where(F.col("tk").isNull()).select(
         "table_name", F.lit("ADD").alias("action"), "column_name", F.lit(None).cast("string").alias("type_before"),
         F.col("src_type").alias("type_after"))
     alters = exact.where(F.col("tk").isNotNull() & (F.col("src_type") != F.col("tgt_type"))).select(

@@ -214,7 +214,8 @@ def schema_evolve(target: DataFrame, source_schema: T.StructType) -> tuple[DataF
 def replicate_tables(spark: SparkSession, sources: dict[str, DataFrame], replica_root: str,
                      specs: dict[str, TableSpec], as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
     """One replication cycle over every table: evolve the replica's schema, then append rows above the key
-    high-water mark (master tables) or upsert the look-back window (movement tables).
+    high-water mark and, for movement tables, upsert the edits of the look-back window. So a first cycle copies
+    every table whole.
 
     Skipped tables, empty sources and movement tables without a change column are left out. A failing table is
     reported as an ``error`` event and does not stop the others. Returns (table_name, kind, rows, action,
@@ -244,7 +245,10 @@ def replicate_tables(spark: SparkSession, sources: dict[str, DataFrame], replica
                     target = store.read()
             keys = list(spec.keys)
             if spec.kind == "movement":
-                batch = lookback_upsert(src, keys, spec.change_column, as_of, days)
+                mark = None if target is None else target.agg(F.max(keys[0])).collect()[0][0]
+                recent = since(spec.change_column, as_of, days)
+                rows = src if mark is None else src.where((F.col(keys[0]) > F.lit(mark)) | recent)
+                batch = current_rows(rows, keys, spec.change_column)
 
                 def combine(current, updates, keys=keys, version=spec.change_column):
                     return latest_merge(current, updates, keys, version)

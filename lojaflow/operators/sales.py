@@ -119,12 +119,10 @@ def classify_abc(per_product: DataFrame, cuts=(80, 95)) -> DataFrame:
     total = total.select(F.when(F.coalesce(F.col("_total"), F.lit(0)) == 0, F.lit(1).cast(DEC38_4))
                          .otherwise(F.col("_total")).alias("_total"))
     out = ranked.crossJoin(F.broadcast(total))
-    # Compare 100 * running with cut * total exactly, flipping the test when the total is negative.
-    lhs, tot = F.col("running") * 100, F.col("_total")
+    tot = F.col("_total")
 
     def within(cut) -> F.Column:
-        rhs = tot * dec(cut)
-        return F.when(tot > 0, lhs <= rhs).otherwise(lhs >= rhs)
+        return F.col("running") * 100 <= tot * dec(cut)
 
     return (out.withColumn("running_share", (F.col("running").cast("double") * 100.0) / tot.cast("double"))
                .withColumn("abc_class", F.when(within(a_cut), "A").when(within(b_cut), "B").otherwise("C"))

@@ -1,9 +1,11 @@
+import datetime
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from lojaflow.operators import reconcile, replication
+from lojaflow.operators.replication import TableSpec
 from lojaflow.plans import replication as jobs
 from lojaflow.sources.store import VersionedTable, keyed_merge
 from tests.oracle import assert_same
@@ -91,7 +93,7 @@ def test_cycle_reconcile_and_drift(spark, sf001):
     rec = {r.table_name: r for r in jobs.run_rowcount_reconcile(spark, sf001).collect()}
     assert rec["product_photos"].status == "source_only"
     assert rec["products"].status == "ok"
-    assert rec["movements"].status == "divergent" and rec["movements"].difference < 0
+    assert rec["movements"].status == "ok"  # also those that changed before the look-back
     drift = jobs.run_schema_drift(spark, sf001).collect()
     assert [(r.table_name, r.action) for r in drift] == [("product_photos", "MISSING_TABLE")]
 
@@ -199,3 +201,25 @@ def test_cycle_appends_and_upserts_into_key_range_replicas(spark, scratch):
     assert movements == [(1, 11), (2, 20), (3, 30)]
     products = sorted(tuple(r) for r in open_replica(spark, f"{scratch}/products").collect())
     assert products == [(1, "a", None), (2, "b", None), (3, "c", "z")]
+
+
+def test_cycle_copies_old_movements_and_lands_edits(spark, scratch):
+    """A first cycle takes every movement whatever its age; the next one takes later edits and new keys."""
+    spec = {"movements": TableSpec("movements", ("movement_id",), "changed_at", "movement")}
+    columns = "movement_id bigint, changed_at timestamp_ntz, net int"
+    old, recent, edit = (datetime.datetime(2026, m, d) for m, d in ((1, 5), (6, 20), (6, 25)))
+    first = spark.createDataFrame([(1, old, 10), (2, recent, 20)], columns)
+    replication.replicate_tables(spark, {"movements": first}, scratch, spec)
+    then = spark.createDataFrame([(1, old, 10), (1, edit, 11), (2, recent, 20), (3, old, 30)], columns)
+    replication.replicate_tables(spark, {"movements": then}, scratch, spec)
+    store = replication.replica_store(spark, f"{scratch}/movements", spec["movements"], then.schema)
+    assert {(r.movement_id, r.net) for r in store.read().collect()} == {(1, 11), (2, 20), (3, 30)}
+
+
+def test_drift_of_times_and_long_names(spark):
+    columns = "table_name string, column_name string, data_type string"
+    long = "x" * 70
+    source = spark.createDataFrame([("t", "at", "timestamp"), ("t", "seen", "datetime"), ("t", long, "int")], columns)
+    target = spark.createDataFrame([("t", "at", "binary"), ("t", "seen", "timestamp"), ("t", long[:63], "int")], columns)
+    found = {(r.action, r.column_name) for r in reconcile.schema_drift(source, target).collect()}
+    assert found == {("ALTER", "at"), ("ADD", long)}
