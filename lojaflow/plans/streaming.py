@@ -1,6 +1,6 @@
 """Streaming jobs run once over everything available in a data folder, each into a new folder under the session's
 checkpoint root; they return the resulting table. Passing the same ``work_dir`` again resumes from the
-checkpoint, and ``trigger_seconds`` turns a one-shot run into a continuous one."""
+checkpoint."""
 
 from __future__ import annotations
 
@@ -39,7 +39,7 @@ def run_stream_competitor_coverage(spark: SparkSession, data_dir: str, work_dir:
     path = table_path(data_dir, "price_history")
     coverage.stream_coverage(stream_table(spark, path, "price_history", max_files), f"{work}/coverage",
                              f"{work}/checkpoint")
-    coverage.close_open_hours(read_table(spark, data_dir, "price_history"), f"{work}/coverage")
+    coverage.close_newest_hour(spark, f"{work}/coverage")
     return coverage.read_coverage(spark, f"{work}/coverage")
 
 

@@ -1,15 +1,11 @@
 """Hourly competitor coverage of the price collection, as observations stream in.
 
-Streams have no exact distinct count, so the count is two chained aggregations over event-time hours: rows per
-(hour, competitor, product), then products and observations per (hour, competitor). With a watermark both run
-in append mode, so an hour is written once, when it is complete, and its state is then dropped. Each micro-batch
-writes its completed hours, with one total row per hour, to its own folder.
+Every micro-batch stores its observations counted per (hour, competitor, product). These counts add up, so an
+observation counts however late it arrives, and the stream keeps no state. The batch then writes the coverage of the
+hours that are due: those it added to and the one open before, but for the newest hour, which may still grow. Readers
+take each hour from the newest batch that wrote it, so a late observation corrects an hour written earlier.
 
-When the input is finite and fully read (a run over a stored table), the hours still open are complete too:
-:func:`close_open_hours` writes them with the same aggregation in batch.
-
-An observation arriving after its hour was written is dropped (Spark judges late rows against the previous
-micro-batch's watermark); the watermark delay (one hour by default) sets how late a collection may report.
+When the input is finite and fully read, :func:`close_newest_hour` writes the hour still open.
 """
 
 from __future__ import annotations
@@ -17,66 +13,61 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lojaflow.functions.columns import blank, ts_literal
+from lojaflow.functions.columns import blank
 from lojaflow.streaming.common import BatchFolders, event_time, run_once, wall_clock
 
 COVERAGE_COLUMNS = ["hour", "is_total", "competitor", "products", "observations"]
 
 
-def coverage_groups(observations: DataFrame, watermark: str | None = None) -> DataFrame:
-    """(w, competitor, products, observations) per event-time hour ``w`` and competitor (null its own group),
-    over observations with a filled barcode. Works on a stream (with ``watermark``) or a batch."""
-    rows = observations.where(~blank("ean")).select(
-        event_time("collected_at").alias("ts"), "competitor", "product_code")
-    if watermark:
-        rows = rows.withWatermark("ts", watermark)
-    per_product = rows.groupBy(F.window("ts", "1 hour").alias("w"), "competitor", "product_code").agg(
-        F.count(F.lit(1)).alias("n"))
-    return per_product.groupBy("w", "competitor").agg(
-        F.count(F.lit(1)).alias("products"), F.sum("n").cast("bigint").alias("observations"))
+def product_counts(observations: DataFrame) -> DataFrame:
+    """Observations with a filled barcode per (hour, competitor, product_code); a null competitor is its own group."""
+    hour = F.window(event_time("collected_at"), "1 hour").alias("w")
+    counts = observations.where(~blank("ean")).groupBy(hour, "competitor", "product_code").agg(F.count("*").alias("n"))
+    return counts.select(wall_clock("w.start").alias("hour"), "competitor", "product_code", "n")
 
 
-def with_totals(groups: DataFrame) -> DataFrame:
-    """Competitor rows of complete hours plus, per hour, a total row adding them up."""
-    per = groups.select(wall_clock("w.start").alias("hour"), F.lit(False).alias("is_total"),
-                        "competitor", F.col("products").cast("bigint"), F.col("observations").cast("bigint"))
-    totals = per.groupBy("hour").agg(
-        F.lit(True).alias("is_total"), F.lit(None).cast("string").alias("competitor"),
-        F.sum("products").cast("bigint").alias("products"), F.sum("observations").cast("bigint").alias("observations"))
-    return per.unionByName(totals.select(*COVERAGE_COLUMNS))
+def coverage(counts: DataFrame) -> DataFrame:
+    """Products and observations per hour and competitor, and one total row per hour that adds them up."""
+    products = counts.groupBy("hour", "competitor", "product_code").agg(F.sum("n").alias("n"))
+    groups = products.groupBy("hour", "competitor").agg(F.count("*").alias("products"), F.sum("n").alias("observations"))
+    totals = groups.groupBy("hour").agg(F.sum("products").alias("products"), F.sum("observations").alias("observations"))
+    return groups.withColumn("is_total", F.lit(False)).select(*COVERAGE_COLUMNS).unionByName(
+        totals.withColumn("is_total", F.lit(True)).withColumn("competitor", F.lit(None).cast("string")))
 
 
 def coverage_writer(spark: SparkSession, out_root: str):
-    sink = BatchFolders(spark, out_root)
-
-    def write(groups: DataFrame, batch_id: int) -> None:
-        sink.write(with_totals(groups), batch_id)
+    """The ``foreachBatch`` function that adds one micro-batch to the counts and writes the hours that are due."""
+    stored, sink = BatchFolders(spark, f"{out_root}/counts"), BatchFolders(spark, f"{out_root}/hours")
+
+    def write(observations: DataFrame, batch_id: int) -> None:
+        stored.write(product_counts(observations), batch_id)
+        counts = stored.read_all()
+        newest, open_before = counts.agg(F.max("hour"), F.max(F.when(F.col("batch") < batch_id, F.col("hour")))).first()
+        touched = counts.where(F.col("batch") == batch_id).select("hour").distinct()
+        due = counts.join(touched, "hour", "left_semi")
+        if open_before is not None:
+            due = due.where(F.col("hour") != F.lit(open_before)).unionByName(counts.where(F.col("hour") == F.lit(open_before)))
+        sink.write(coverage(due.where(F.col("hour") < F.lit(newest))), batch_id)
 
     return write
 
 
-def stream_coverage(observations: DataFrame, out_root: str, checkpoint: str, watermark: str = "1 hour",
-                    trigger_seconds: int | None = None):
-    """Write completed hours of the stream ``observations`` under ``out_root``; returns the query."""
-    spark = observations.sparkSession
-    groups = coverage_groups(observations, watermark)
-    writer = groups.writeStream.outputMode("append").foreachBatch(coverage_writer(spark, out_root))
+def stream_coverage(observations: DataFrame, out_root: str, checkpoint: str, trigger_seconds: int | None = None):
+    """Keep the coverage under ``out_root`` current from the stream ``observations``; returns the query."""
+    writer = observations.writeStream.foreachBatch(coverage_writer(observations.sparkSession, out_root))
     return run_once(writer, checkpoint, trigger_seconds)
 
 
-def close_open_hours(observations: DataFrame, out_root: str) -> None:
-    """For finite input read to its end: write the hours after the last written one, in batch."""
-    spark = observations.sparkSession
-    sink = BatchFolders(spark, out_root)
-    written = sink.read_all()
-    last = None if written is None else written.agg(F.max("hour")).collect()[0][0]
-    rows = observations
-    if last is not None:
-        rows = rows.where(F.col("collected_at") >= ts_literal(last) + F.expr("INTERVAL 1 HOUR"))
-    sink.write(with_totals(coverage_groups(rows)), sink.last_batch() + 1)
+def close_newest_hour(spark: SparkSession, out_root: str) -> None:
+    """For finite input read to its end: write the newest hour too."""
+    counts = BatchFolders(spark, f"{out_root}/counts").read_all()
+    if counts is not None:
+        newest = counts.agg(F.max("hour")).first()[0]
+        sink = BatchFolders(spark, f"{out_root}/hours")
+        sink.write(coverage(counts.where(F.col("hour") == F.lit(newest))), sink.last_batch() + 1)
 
 
 def read_coverage(spark: SparkSession, out_root: str) -> DataFrame | None:
     """The coverage table: per hour, the rows of the newest batch that wrote that hour."""
-    rows = BatchFolders(spark, out_root).read_latest(["hour"])
+    rows = BatchFolders(spark, f"{out_root}/hours").read_latest(["hour"])
     return None if rows is None else rows.select(*COVERAGE_COLUMNS)

@@ -104,8 +104,8 @@ def test_coverage_stream_emits_complete_hours_and_closes_the_rest(spark, scratch
     assert got == {("2026-06-01 10:00:00", False, "X"): (2, 3), ("2026-06-01 10:00:00", False, None): (1, 1),
                    ("2026-06-01 10:00:00", True, None): (3, 4), ("2026-06-01 12:00:00", False, "Y"): (1, 1),
                    ("2026-06-01 12:00:00", True, None): (1, 1)}
-    # The 10:00 hour was written by the stream itself, once its watermark passed; 12:00 by the closing step.
-    batches = spark.read.parquet(os.path.join(work, "coverage")).groupBy("hour").agg(F.max("batch")).collect()
+    # The 10:00 hour was written by the stream itself, once a later hour had come; 12:00 by the closing step.
+    batches = spark.read.parquet(os.path.join(work, "coverage", "hours")).groupBy("hour").agg(F.max("batch")).collect()
     assert len({r[1] for r in batches}) == 2
 
 
@@ -165,17 +165,17 @@ def test_log_summary_stream_over_raw_log_files(spark, scratch):
         sorted((r.day, r.rows_saved, r.events) for r in VersionedTable(spark, f"{work}/summary").read().collect())
 
 
-def test_coverage_stream_drops_observations_behind_the_watermark(spark, scratch):
+def test_coverage_stream_counts_late_observations_in_any_order(spark, scratch):
     h = dt.datetime(2026, 6, 1, 10)
-    # Late rows are judged against the previous batch's watermark, so the 10:00 hour is written in the third
-    # batch and the fourth file, for 10:50, arrives after it: too late to count.
     files = [[_obs(1, h + dt.timedelta(minutes=5), "A", "X")],
              [_obs(2, h + dt.timedelta(hours=2, minutes=10), "B", "X")],
              [_obs(3, h + dt.timedelta(hours=2, minutes=20), "D", "X")],
-             [_obs(4, h + dt.timedelta(minutes=50), "C", "X")]]
-    data, work = os.path.join(scratch, "data"), os.path.join(scratch, "work")
-    _write_files(spark, data, "price_history", files)
-    out = jobs.run_stream_competitor_coverage(spark, data, work, max_files=1)
-    got = {(str(r.hour), r.is_total, r.competitor): (r.products, r.observations) for r in out.collect()}
-    assert got[("2026-06-01 10:00:00", False, "X")] == (1, 1)
-    assert got[("2026-06-01 12:00:00", False, "X")] == (2, 2)
+             [_obs(4, h + dt.timedelta(minutes=50), "C", "X"), _obs(5, h + dt.timedelta(minutes=51), "A", "X")]]
+    results = []
+    for name, chunks in {"late": files, "one": [sum(files, [])]}.items():
+        data, work = os.path.join(scratch, name, "data"), os.path.join(scratch, name, "work")
+        for part in filter(None, (chunks[:3], chunks[3:])):  # the last file comes after a stop
+            _write_files(spark, data, "price_history", part)
+            out = jobs.run_stream_competitor_coverage(spark, data, work, max_files=1)
+        results.append({(r.hour.hour, r.is_total): (r.products, r.observations) for r in out.collect()})
+    assert results == [{(10, False): (2, 3), (10, True): (2, 3), (12, False): (2, 2), (12, True): (2, 2)}] * 2
