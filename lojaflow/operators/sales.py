@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from lojaflow.functions.columns import (DEC38_4, DEFAULT_AS_OF, added_sums, dec, in_window, latest_versions,
                                         mean, since, sum0, top_k)
 from lojaflow.functions.ordering import ranked_running_sum
+from lojaflow.sources.store import checkpoint_root
 
 TAX_COLUMNS = ["icms", "pis", "cofins", "icms_st", "pis_st", "cofins_st"]
 
@@ -217,8 +218,9 @@ def cross_sell_pairs(lines: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30, k: i
     """The k product pairs most often sold together in one movement, counting line pairs.
 
     A pair's count is Σ over movements of na·nb, na the window lines of the smaller product, nb all lines of the
-    larger one (line a must lie in the window, line b may not). Lines are first reduced to one row per
-    (movement, product), partially aggregated, so a hot movement or product never gathers in one task.
+    larger one (line a must lie in the window, line b may not). Movements without a line in the window are dropped
+    first; the others' lines are reduced once to one row per (movement, product), partially aggregated, so a hot
+    movement or product never gathers in one task.
 
     Pairs are enumerated only inside baskets of at most ``large_basket`` distinct products, which bounds the work
     per movement. Larger baskets add to a pair at most H(p) = Σ n(p, h)·max n(h) for either product p, so with
@@ -226,11 +228,13 @@ def cross_sell_pairs(lines: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30, k: i
     max small-basket count + H(p) >= θ; large baskets are paired among those candidates alone. The result is
     exact: every pair left out stays strictly below θ.
     """
-    basket = lines.select("movement_id", "product_id",
+    sold = in_window(lines, "posted_at", as_of, days).select("movement_id").distinct()
+    basket = lines.join(sold, "movement_id", "left_semi").select("movement_id", "product_id",
                           F.coalesce(since("posted_at", as_of, days), F.lit(False)).alias("win")) \
         .groupBy("movement_id", "product_id").agg(F.count(F.lit(1)).alias("n_all"), F.count_if("win").alias("n_win"))
     sizes = basket.groupBy("movement_id").agg(F.count(F.lit(1)).alias("_m"), F.max("n_all").alias("_max_n"))
-    basket = basket.join(sizes, "movement_id")
+    checkpoint_root(lines.sparkSession)
+    basket = basket.join(sizes, "movement_id").checkpoint()
     small, large = basket.where(F.col("_m") <= large_basket), basket.where(F.col("_m") > large_basket)
 
     def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -254,6 +258,5 @@ def cross_sell_pairs(lines: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30, k: i
     pairs = light.unionByName(heavy).groupBy("product_a", "product_b").agg(
         F.sum("pair_count").cast("bigint").alias("pair_count"))
     top = top_k(pairs, order, k)
-    moves = (in_window(lines, "posted_at", as_of, days).select("movement_id").distinct()
-             .agg(F.count(F.lit(1)).cast("bigint").alias("window_movements")))
+    moves = sold.agg(F.count(F.lit(1)).cast("bigint").alias("window_movements"))
     return top.crossJoin(F.broadcast(moves))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lojaflow.operators import fiscal
+from lojaflow.sources.store import VersionedTable
 from lojaflow.sources.tables import read_table
 
 
@@ -28,8 +29,12 @@ def run_tax_burden(spark: SparkSession, data_dir: str) -> DataFrame:
     return fiscal.tax_burden(read_table(spark, data_dir, "movement_lines"))
 
 
-def run_tax_class_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fiscal.tax_class_rates(read_table(spark, data_dir, "tax_classes"))
+def run_tax_class_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The rates of the day; with ``out_dir``, also stored there in place of an earlier snapshot of that day."""
+    rates = fiscal.tax_class_rates(read_table(spark, data_dir, "tax_classes"))
+    if out_dir:
+        VersionedTable(spark, f"{out_dir}/tax_class_rates").replace(rates, ["snapshot_date"])
+    return rates
 
 
 def run_reform_impact_by_class(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lojaflow.operators import sales
+from lojaflow.sources.store import VersionedTable
 from lojaflow.sources.tables import read_table
 
 
@@ -42,8 +43,14 @@ def run_xyz_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.xyz_classes(read_table(spark, data_dir, "movement_lines"))
 
 
-def run_abc_xyz_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.abc_xyz_snapshot(read_table(spark, data_dir, "movement_lines"))
+def run_abc_xyz_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The dated snapshot; with ``out_dir``, also merged into the stored snapshots there, and its 200 first products
+    replace the stored current state."""
+    snapshot = sales.abc_xyz_snapshot(read_table(spark, data_dir, "movement_lines"))
+    if out_dir:
+        VersionedTable(spark, f"{out_dir}/abc_xyz_snapshots").merge(snapshot, ["product_id", "snapshot_date"])
+        VersionedTable(spark, f"{out_dir}/abc_xyz_current").commit(snapshot.where("rank <= 200"))
+    return snapshot
 
 
 def run_abc_xyz_summary(spark: SparkSession, data_dir: str) -> DataFrame:

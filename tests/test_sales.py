@@ -118,3 +118,17 @@ def test_cross_sell_pairs_exact_when_large_baskets_are_pruned(spark):
     for cap in (3, 50, 10 ** 6):
         got = sales.cross_sell_pairs(lines, k=20, large_basket=cap).orderBy("rank").collect()
         assert [((r.product_a, r.product_b), r.pair_count) for r in got] == expected, cap
+
+
+def test_stored_snapshots_keep_one_state_per_day(spark, sf0001, scratch):
+    from lojaflow.plans import fiscal as fiscal_jobs
+    from lojaflow.plans import sales as sales_jobs
+    from lojaflow.sources.store import VersionedTable
+    for _ in range(2):
+        snapshot = sales_jobs.run_abc_xyz_snapshot(spark, sf0001, scratch)
+        rates = fiscal_jobs.run_tax_class_rates(spark, sf0001, scratch)
+    stored = {n: sorted(VersionedTable(spark, f"{scratch}/{n}").read().collect(), key=str)
+              for n in ("abc_xyz_snapshots", "abc_xyz_current", "tax_class_rates")}
+    assert stored["abc_xyz_snapshots"] == sorted(snapshot.collect(), key=str)
+    assert stored["abc_xyz_current"] == sorted(snapshot.where("rank <= 200").collect(), key=str)
+    assert stored["tax_class_rates"] == sorted(rates.collect(), key=str)
