@@ -224,6 +224,16 @@ def decode_ids(lists: pa.Array, table: PieceTable) -> pa.Array:
     return pc.if_else(pc.is_null(lists), None, texts).cast(pa.string())
 
 
+def _list_blocks(lists: pa.ListArray, size: int = 500_000) -> Iterator[pa.ListArray]:
+    """Divide lists into slices of about size elements, so that decoding needs memory for one slice at a time."""
+    ends = lists.offsets.to_numpy()
+    row = 0
+    while row < len(lists):
+        end = max(row + 1, int(np.searchsorted(ends, ends[row] + size, "right")) - 1)
+        yield lists.slice(row, end - row)
+        row = end
+
+
 def encode(docs: DataFrame, table: PieceTable) -> DataFrame:
     """The documents with column pieces, the piece ids of the whole text; none for a null or empty text.
 
@@ -247,6 +257,6 @@ def decode(encoded: DataFrame, table: PieceTable) -> DataFrame:
     @F.arrow_udf("string")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            yield decode_ids(lists, shared.value)
+            yield pa.concat_arrays([pa.array([], pa.string()), *(decode_ids(part, shared.value) for part in _list_blocks(lists))])
 
     return encoded.withColumn("text", text("pieces"))
