@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,8 @@ from lojaflow.sources.store import checkpoint_root
 SHINGLE, SIMILAR = 5, 0.8
 #: Order sketches of a text, and the labelled shingles that each one samples.
 SKETCHES, SAMPLED = 24, 3
+#: Shingles are hashed to this many buckets to tell rare ones from common ones.
+BUCKETS = 1 << 20
 
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -82,6 +84,64 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(np.diff(first)[some], pa.int32()), lists], ["content", "doc_id", "shingles", "sketches"])
 
 
+def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(bucket, shingles) for the buckets that the shingles of the column text fall into."""
+    counts = np.zeros(BUCKETS, np.int64)
+    for batch in batches:
+        for block in text_blocks(batch.column("text")):
+            counts += np.bincount((_shingles(block)[0] % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
+    some = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some])], ["bucket", "shingles"])
+
+
+def _least(size, share: float):
+    """How many of size shingles make up the share at least; rounding errors never raise it."""
+    return np.ceil(size * share - 1e-6).astype(np.int64)
+
+
+def _rare_shingles(frequencies) -> Callable:
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """(shingle, content, size, place, short) for the rarest shingles of each text, in one order for all texts.
+
+        Near copies have their rarest common shingle among these, and in the shorter text among those marked short.
+        """
+        for batch in batches:
+            for block in text_blocks(batch.column("text")):
+                hashes, first = _shingles(block)
+                rows = np.repeat(np.arange(len(first) - 1), np.diff(first))
+                order = np.lexsort((hashes, frequencies.value[(hashes % np.uint64(BUCKETS)).astype(np.int64)], rows))
+                size = np.diff(first)[rows]
+                place = np.arange(len(rows)) - first[:-1][rows]
+                kept = np.flatnonzero(place <= size - _least(size, SIMILAR))
+                short = place <= size - _least(size, 2 * SIMILAR / (1 + SIMILAR))
+                columns = [hashes[order].view(np.int64)[kept], batch.column("content").take(pa.array(block.start + rows[kept])), size[kept], place[kept], short[kept]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], ["shingle", "content", "size", "place", "short"])
+
+    return rare
+
+
+def _pairs_by_rare_shingles(texts: DataFrame, roots: DataFrame) -> DataFrame:
+    """All pairs (a, b) of texts with different roots that can be near copies; none that is one is left out.
+
+    Two texts that share enough shingles share one of their rarest, and have enough left from there on. A passage that
+    many texts share is common, so it brings together only texts that hardly have anything else.
+    """
+    context = texts.sparkSession.sparkContext
+    counted = texts.select("text").mapInArrow(_frequencies, "bucket long, shingles long").groupBy("bucket").agg(F.sum("shingles").alias("shingles")).toArrow()
+    frequencies = np.zeros(BUCKETS, np.int64)
+    frequencies[counted.column("bucket").to_numpy()] = counted.column("shingles").to_numpy()
+    rare = texts.select("content", "text").mapInArrow(_rare_shingles(context.broadcast(frequencies)), "shingle long, content long, size long, place long, short boolean")
+    rare = rare.join(roots, rare.content == roots.node, "left").select(*rare.columns, F.coalesce("root", "content").alias("root")).checkpoint()
+    open_shingles = rare.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("shingle")
+    rare = rare.join(open_shingles, "shingle", "left_semi")
+    one, other = rare.where("short").alias("one"), rare.alias("other")
+    ordered = F.struct("one.size", "one.content") < F.struct("other.size", "other.content")
+    left = F.least(F.col("one.size") - F.col("one.place"), F.col("other.size") - F.col("other.place"))
+    enough = left * (1 + SIMILAR) >= SIMILAR * (F.col("one.size") + F.col("other.size")) - 1e-6
+    pairs = one.join(other, (F.col("one.shingle") == F.col("other.shingle")) & (F.col("one.root") != F.col("other.root")) & ordered & enough)
+    return pairs.select(F.least("one.content", "other.content").alias("a"), F.greatest("one.content", "other.content").alias("b")).distinct()
+
+
 def aligned_share(a: np.ndarray, b: np.ndarray) -> float:
     """The shingles that two texts share in the same order, as a share of those that either has.
 
@@ -130,10 +190,10 @@ def near_copy_classes(docs: DataFrame, rounds: int = 3) -> DataFrame:
     more. class_id is the smallest doc_id of the class, kept_content the text that stands for it. Equal texts, also empty
     ones, are one text. Null keys come last.
 
-    Texts with an equal order sketch are candidates. They aren't all paired: each is compared with one text of the
-    sketch's group: the one that shares most sketches with others, as the origin of many copies does. In later rounds it is
-    another text of the group, and only groups that still span several classes are looked at.
-    So the work grows with the number of texts however large the groups are.
+    Texts with an equal order sketch are candidates. At first each is compared with one text of the sketch's group: the one
+    that shares most sketches with others, as the origin of many copies does. In later rounds it is another text of the
+    group, and only groups that still span several classes are looked at. This joins large classes without pairing all
+    their texts. What is left in groups of several classes is then compared wherever the rarest shingles allow a near copy.
     """
     keyed = docs.select(content_key(F.col("text")).alias("content"), "doc_id", "text")
     least_id = F.min("doc_id").alias("doc_id")
@@ -148,11 +208,18 @@ def near_copy_classes(docs: DataFrame, rounds: int = 3) -> DataFrame:
     partners = sketched.join(shared, "sketch").groupBy("content", "shingles").agg(F.collect_list("sketch").alias("sketches"), F.sum("texts").alias("partners"))
     members = partners.checkpoint().select("content", "shingles", "partners", F.explode("sketches").alias("sketch"))
     texts = keyed.join(members.select("content").distinct(), "content").groupBy("content").agg(F.first("text").alias("text")).checkpoint()
-    roots = links = None
+    nothing = docs.sparkSession.createDataFrame([], "a long, b long")
+    links, roots = nothing, nothing.toDF("node", "root")
+
+    def rooted() -> DataFrame:
+        return members.join(roots, members.content == roots.node, "left").select(*members.columns, F.coalesce("root", "content").alias("root"))
+
+    def with_near_copies(pairs: DataFrame) -> DataFrame:
+        with_texts = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+        return links.unionByName(with_texts.mapInArrow(_verified, "a long, b long")).checkpoint()
+
     for turn in range(rounds):
-        placed = members.withColumn("root", F.col("content"))
-        if roots is not None:
-            placed = members.join(roots, members.content == roots.node, "left").select(*members.columns, F.coalesce("root", "content").alias("root"))
+        placed = rooted()
         order = F.xxhash64("content", "sketch", F.lit(turn)) if turn else F.struct(-F.col("partners"), F.xxhash64("content"))
         chosen = placed.groupBy("sketch").agg(
             F.min_by(F.struct("content", "root", "shingles"), order).alias("chosen"), F.min("root").alias("low"), F.max("root").alias("high")
@@ -163,9 +230,13 @@ def near_copy_classes(docs: DataFrame, rounds: int = 3) -> DataFrame:
             .select(F.least("content", "chosen.content").alias("a"), F.greatest("content", "chosen.content").alias("b"))
             .distinct()
         )
-        with_texts = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-        found = with_texts.mapInArrow(_verified, "a long, b long")
-        links = (found if links is None else links.unionByName(found)).checkpoint()
+        links = with_near_copies(pairs)
+        roots = components(links)
+    placed = rooted()
+    several = placed.groupBy("sketch").agg(F.count("*").alias("texts"), F.min("root").alias("low"), F.max("root").alias("high")).where("texts > 2 and low != high")
+    rest = placed.join(several, "sketch", "left_semi").select("content").distinct().checkpoint()
+    if not rest.isEmpty():
+        links = with_near_copies(_pairs_by_rare_shingles(texts.join(rest, "content", "left_semi"), roots))
         roots = components(links)
     placed = contents.join(roots, contents.content == roots.node, "left").select("content", "doc_id", F.coalesce("root", "content").alias("root"))
     heads = placed.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "content")).alias("head"))
