@@ -187,7 +187,7 @@ def near_copy_classes(docs: DataFrame, rounds: int = 3) -> DataFrame:
     """(content, class_id, kept_content) for every different text: which class of near copies it belongs to.
 
     Texts are in one class if links lead from one to the other; linked texts share 80 % of their five-word shingles or
-    more. class_id is the smallest doc_id of the class, kept_content the text that stands for it. Equal texts, also empty
+    more, in small or capital letters. class_id is the smallest doc_id of the class, kept_content the text that stands for it. Equal texts, also empty
     ones, are one text. Null keys come last.
 
     Texts with an equal order sketch are candidates. At first each is compared with one text of the sketch's group: the one
@@ -195,7 +195,7 @@ def near_copy_classes(docs: DataFrame, rounds: int = 3) -> DataFrame:
     group, and only groups that still span several classes are looked at. This joins large classes without pairing all
     their texts. What is left in groups of several classes is then compared wherever the rarest shingles allow a near copy.
     """
-    keyed = docs.select(content_key(F.col("text")).alias("content"), "doc_id", "text")
+    keyed = docs.select(content_key(F.col("text")).alias("content"), "doc_id", F.lower("text").alias("text"))
     least_id = F.min("doc_id").alias("doc_id")
     contents = keyed.groupBy("content").agg(least_id)
     checkpoint_root(docs.sparkSession)
