@@ -25,7 +25,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements whose text is never content, and those whose text is content unless something inside them says otherwise.
 BOILERPLATE = frozenset("aside button dialog footer head menu nav object option select".split())
 CONTENT = frozenset(["article", "main"])
-#: Words in class, id or role that tell the same of any element.
+#: Words in class, id or role that hint at the same for any element.
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent cookie cookies"
     " disqus footer login menu modal nav navbar navigation newsletter notice notification pagination popup promo related"
@@ -41,16 +41,22 @@ _TOKEN = re.compile(
     re.I | re.S,
 )
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+#: Names such as has-sidebar say what is beside the text, not what the element is.
+_BESIDE = re.compile(r"\b(?:has|with|no|without)[-_]+[a-z]+")
 _HIDDEN = re.compile(r"\shidden(?=[\s=>/])|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 
 
 class Element(NamedTuple):
-    """An open element. role: 1 in content, -1 in boilerplate, 0 if nothing tells; form: in a form, outside content."""
+    """An open element. role: 1 in content, -1 in boilerplate, 0 if nothing tells; form: in a form, outside content.
+
+    named: the key of the innermost element around it, or its own, whose names hint at boilerplate; 0 for none.
+    """
 
     tag: str
     key: int
     role: int
     form: bool
+    named: int = 0
 
 
 class TextBlock(NamedTuple):
@@ -66,17 +72,19 @@ def _open(tag: str, attributes: str, key: int, around: Element) -> Element:
     names = set()
     if "=" in attributes:
         for value in _NAMES.findall(attributes):
-            names.update(re.split(r"[^a-z]+", value.lower()))
-    role, form = around.role, around.form or tag == "form"
-    if role < 0 or tag in BOILERPLATE or names & BOILERPLATE_NAMES or _HIDDEN.search(attributes):
+            names.update(re.split(r"[^a-z]+", _BESIDE.sub(" ", value.lower())))
+    role, form, named = around.role, around.form or tag == "form", around.named
+    if role < 0 or tag in BOILERPLATE or _HIDDEN.search(attributes):
         return Element(tag, key, -1, form)
+    if tag not in ("html", "body") and names & BOILERPLATE_NAMES and (tag in CONTENT or not names & CONTENT_NAMES):
+        return Element(tag, key, 0, form, key)
     if tag in CONTENT:
         return Element(tag, key, 1, False)
     if role == 0 and (tag == "header" or "header" in names):  # within an article, it has the title
         return Element(tag, key, -1, form)
     if tag == "form" and role > 0:
         return Element(tag, key, -1, form)
-    return Element(tag, key, 1 if names & CONTENT_NAMES else role, form)
+    return Element(tag, key, 1 if names & CONTENT_NAMES and not named else role, form, named)
 
 
 def text_of_blocks(html: str) -> list[TextBlock]:
@@ -84,6 +92,7 @@ def text_of_blocks(html: str) -> list[TextBlock]:
     blocks: list[TextBlock] = []
     stack = [Element("", 0, 0, False)]
     opened: dict[str, int] = {}
+    holders: set[int] = set()
     pieces: list[str] = []
     linked = at = key = 0
 
@@ -122,18 +131,27 @@ def text_of_blocks(html: str) -> list[TextBlock]:
             key += 1
             stack.append(_open(tag, token["rest"], key, stack[-1]))
             opened[tag] = opened.get(tag, 0) + 1
+            if tag in CONTENT and stack[-1].role > 0:
+                for element in reversed(stack[:-1]):
+                    if element.key in holders:
+                        break
+                    holders.add(element.key)
     pieces.append(html[at:])
     close_block()
-    return blocks
+    return [b._replace(element=b.element._replace(named=0)) if b.element.named in holders else b for b in blocks]
 
 
 def leaning(block: TextBlock) -> int:
     """How much a block looks like content (positive) or boilerplate, in hundredths of log odds.
 
     The element around it weighs most. Where that tells nothing, long texts with sentence ends and few links are content.
+    Names that hint at boilerplate count against a block, but long prose outweighs them, and they say nothing of an element
+    that holds the page's article.
     """
     words = block.text.count(" ") + 1
     odds = 8.0 * block.element.role - (4.0 if block.element.form else 0.0) - 3.0 * block.linked
+    if block.element.named:
+        odds -= 6.0
     if not block.element.role:
         odds += 0.9 * math.log2(words) - 1.5 + (1.0 if block.text[-1] in ".!?…:;\"”»" else 0.0)
         odds += 2.0 if block.element.tag in ("h1", "p") else 0.0

@@ -5,7 +5,7 @@ from itertools import product
 import numpy as np
 
 from lojaflow.llm.mincut import cut_sides
-from lojaflow.llm.pages import extract_text
+from lojaflow.llm.pages import extract_text, main_text
 from lojaflow.llm.vectors import near_vectors
 
 
@@ -33,6 +33,18 @@ def test_page_texts(spark):
     assert extract_text(pages.limit(0)).count() == 0
 
 
+def test_names_of_outer_elements_do_not_hide_an_article():
+    prose = "The river rose by two metres in the night, and the people of the lower town carried what they could to the hill, " * 3 + "as before."
+    for page in (
+        f"<body class='post has-sidebar'><p>{prose}</p><p>Short end.</p><div class=sidebar>More news</div></body>",
+        f"<body><div class='content-with-sidebar'><p>{prose}</p><p>Short end.</p><div class=sidebar>More news</div></div></body>",
+        f"<body><div class='banner page'><article><p>{prose}</p><p>Short end.</p></article><div class=sidebar>More news</div></div></body>",
+        f"<body class=modal><div class=widget><main><p>{prose}</p><p>Short end.</p><div class=related>More news</div></main></div></body>",
+    ):
+        assert main_text(page) == f"{prose}\nShort end."
+    assert main_text(f"<body><div class=widget><p>{prose}</p></div><div class=widget>More news</div></body>") == prose
+
+
 def test_vector_links_against_brute_force(spark):
     random = np.random.default_rng(1)
     centres = random.normal(size=(60, 16))
