@@ -209,14 +209,16 @@ def near_copy_classes(docs: DataFrame, rounds: int = 3) -> DataFrame:
     members = partners.checkpoint().select("content", "shingles", "partners", F.explode("sketches").alias("sketch"))
     texts = keyed.join(members.select("content").distinct(), "content").groupBy("content").agg(F.first("text").alias("text")).checkpoint()
     nothing = docs.sparkSession.createDataFrame([], "a long, b long")
-    links, roots = nothing, nothing.toDF("node", "root")
+    roots = nothing.toDF("node", "root")
 
     def rooted() -> DataFrame:
         return members.join(roots, members.content == roots.node, "left").select(*members.columns, F.coalesce("root", "content").alias("root"))
 
-    def with_near_copies(pairs: DataFrame) -> DataFrame:
+    def joined(pairs: DataFrame) -> DataFrame:
+        """The roots after the near copies among the pairs are linked too."""
         with_texts = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-        return links.unionByName(with_texts.mapInArrow(_verified, "a long, b long")).checkpoint()
+        links = with_texts.mapInArrow(_verified, "a long, b long").checkpoint()
+        return roots if links.isEmpty() else components(links.unionByName(roots.toDF("a", "b")))
 
     for turn in range(rounds):
         placed = rooted()
@@ -230,14 +232,12 @@ def near_copy_classes(docs: DataFrame, rounds: int = 3) -> DataFrame:
             .select(F.least("content", "chosen.content").alias("a"), F.greatest("content", "chosen.content").alias("b"))
             .distinct()
         )
-        links = with_near_copies(pairs)
-        roots = components(links)
+        roots = joined(pairs)
     placed = rooted()
     several = placed.groupBy("sketch").agg(F.count("*").alias("texts"), F.min("root").alias("low"), F.max("root").alias("high")).where("texts > 2 and low != high")
     rest = placed.join(several, "sketch", "left_semi").select("content").distinct().checkpoint()
     if not rest.isEmpty():
-        links = with_near_copies(_pairs_by_rare_shingles(texts.join(rest, "content", "left_semi"), roots))
-        roots = components(links)
+        roots = joined(_pairs_by_rare_shingles(texts.join(rest, "content", "left_semi"), roots))
     placed = contents.join(roots, contents.content == roots.node, "left").select("content", "doc_id", F.coalesce("root", "content").alias("root"))
     heads = placed.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "content")).alias("head"))
     return placed.join(heads, "root").select("content", F.col("head.doc_id").alias("class_id"), F.col("head.content").alias("kept_content"))
