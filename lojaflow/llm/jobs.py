@@ -4,23 +4,27 @@ from __future__ import annotations
 
 import os
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lojaflow.llm import language_model
+from lojaflow.llm.hard_negatives import hard_negatives
 from lojaflow.llm.labelled import labelled_sample, part_of_key
 from lojaflow.llm.leaks import build_index, find_leaks
 from lojaflow.llm.licenses import scan_licenses
 from lojaflow.llm.near_copies import near_copies
 from lojaflow.llm.pages import extract_text
+from lojaflow.llm.phrases import collocations
 from lojaflow.llm.pieces import decode, encode, load_pieces
 from lojaflow.llm.quality import fit_quality, score_quality
+from lojaflow.llm.quality_rules import fit_ratios, judge
 from lojaflow.llm.secrets import FORMATS, find_secrets, fit_random_strings, secret_samples
 from lojaflow.llm.toxicity import fit_toxicity, score_toxicity
 from lojaflow.llm.vectors import near_vectors
 
-#: Labelled documents that a classifier is fitted on, at most.
-QUALITY_SAMPLE, TOXICITY_SAMPLE = 3_000, 6_000
+#: Labelled documents that a classifier, or the trusted side of the quality rules, is fitted on, at most.
+QUALITY_SAMPLE, TOXICITY_SAMPLE, TRUSTED_SAMPLE = 3_000, 6_000, 6_000
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,6 +54,19 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return _decided(score_quality(docs, net), 0.3)
 
 
+def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the quality rules say of every document, trusting those labelled as good; see judge for the columns."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labelled = labelled_sample(docs, _table(spark, data_dir, "labels"), "quality", TRUSTED_SAMPLE)
+    trusted = labelled.filter(pc.equal(labelled.column("label"), 1)).column("text")
+    return judge(docs, fit_ratios(docs, trusted)).select("doc_id", "rules.*")
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most belong together; see collocations for the columns."""
+    return collocations(_table(spark, data_dir, "documents"))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page: page_id, url, text and n_chars."""
     return extract_text(_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
@@ -85,6 +102,16 @@ def vector_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_vectors(_table(spark, data_dir, "embeddings"))
 
 
+def vector_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every 50th embedding; see hard_negatives for the columns.
+
+    Every seventh vector takes the next of the ten labels, so that some close vectors have different labels.
+    """
+    rows = _table(spark, data_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(rows.withColumn("label", label), F.col("vec_id") % 50 == 0)
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item found in a document; see find_leaks for the columns. Clean documents have no row."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
