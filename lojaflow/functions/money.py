@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-AMOUNT = r"(?U)R\$\s*([\d.,]+)"
-CASH, PIX = r"a\s*vista", "pix"
+AMOUNT = r"R\$\s*([\d.,]++)"
+CASH, PIX = r"(?i:\ba\s*vista\b)", r"(?i:\bpix\b)"
 
 
 def amount_value(run: Column) -> Column:
@@ -21,7 +21,7 @@ def amount_value(run: Column) -> Column:
 
 def first_match(text: Column, pattern: str) -> Column:
     """The first captured amount of ``pattern`` in ``text``, read as a price; null without a match."""
-    run = F.regexp_extract(F.coalesce(text, F.lit("")), pattern, 1)
+    run = F.regexp_extract(F.coalesce(text, F.lit("")), f"(?U){pattern}", 1)
     return amount_value(run)
 
 
@@ -37,26 +37,11 @@ def list_price(description: Column, title: Column | None = None) -> Column:
     return F.coalesce(first, nonzero(first_match(title, AMOUNT)))
 
 
-def _labelled(text: Column, label: str, label_first: bool) -> Column:
-    """The first price that has a label, a whole word in any case, behind or before it without a digit between.
-
-    The text is divided before every R$, so each part but the first begins with a price, and what stands between
-    two prices ends the part before.
-    """
-    parts = F.split(F.coalesce(text, F.lit("")), r"(?=R\$)", -1)
-    priced = AMOUNT.replace("(?U)", "(?U)^")
-    if label_first:
-        found = F.filter(parts, lambda part, i: part.rlike(priced) & F.get(parts, i - 1).rlike(rf"(?iU)\b{label}\b\D*$"))
-    else:
-        found = F.filter(parts, lambda part: part.rlike(rf"{priced}\D*?(?i)\b{label}\b"))
-    return first_match(F.get(found, 0), AMOUNT)
-
-
 def cash_price(text: Column) -> Column:
-    """The price that the cash label follows, else one that it precedes."""
-    return F.coalesce(_labelled(text, CASH, False), _labelled(text, CASH, True))
+    """The first price that the cash label follows without a digit between, else the first that it precedes so."""
+    return F.coalesce(first_match(text, rf"{AMOUNT}\D*?{CASH}"), first_match(text, rf"{CASH}\D*?{AMOUNT}"))
 
 
 def pix_price(text: Column) -> Column:
-    """The price that the Pix label precedes, else one that it follows."""
-    return F.coalesce(_labelled(text, PIX, True), _labelled(text, PIX, False))
+    """The first price that the Pix label precedes without a digit between, else the first that it follows so."""
+    return F.coalesce(first_match(text, rf"{PIX}\D*?{AMOUNT}"), first_match(text, rf"{AMOUNT}\D*?{PIX}"))

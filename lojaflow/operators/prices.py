@@ -115,23 +115,32 @@ def offer_sites(hits: DataFrame, competitors=DEFAULT_COMPETITORS, own_stores=DEF
             .withColumn("competitor", competitor_of(F.col("url"), F.col("site"), competitors)))
 
 
+def page_block_prices(blocks: DataFrame) -> DataFrame:
+    """The prices and the image that each block of a fetched page gives."""
+    markdown = F.col("markdown")
+    return payloads.page_blocks(blocks).select(
+        "product_code", "url", "fetched_at", "block_no", "fetch_id", "image", list_price(markdown).alias("list_price"),
+        cash_price(markdown).alias("cash_price"), pix_price(markdown).alias("pix_price"))
+
+
+def _last_prices() -> list[Column]:
+    place = F.struct("block_no", "fetch_id")
+    return [F.max_by(c, F.when(F.col(c).isNotNull() & (F.col(c) != 0), place)).alias(c)
+            for c in ("list_price", "cash_price", "pix_price")]
+
+
+def last_page_prices(block_prices: DataFrame, page: list[str]) -> DataFrame:
+    """Per page, told apart by the columns ``page``: each price from the last block that gives it."""
+    return block_prices.groupBy(*page).agg(*_last_prices())
+
+
 def page_offers(blocks: DataFrame) -> DataFrame:
     """Per fetched page (product, url): each price from the last block that gives it, the image from the first.
 
     Blocks are ordered by block number (then fetch); the per-page reduction is a map-side ``max_by``/``min_by``.
     """
-    b = payloads.page_blocks(blocks)
-    b = b.select("product_code", "url", F.struct("block_no", "fetch_id").alias("o"), "image",
-                 list_price(F.col("markdown")).alias("lp"), cash_price(F.col("markdown")).alias("cp"),
-                 pix_price(F.col("markdown")).alias("pp"))
-
-    def last_valid(c: str) -> Column:
-        return F.max_by(c, F.when(F.col(c).isNotNull() & (F.col(c) != 0), F.col("o")))
-
-    return b.groupBy("product_code", "url").agg(
-        last_valid("lp").alias("list_price"), last_valid("cp").alias("cash_price"),
-        last_valid("pp").alias("pix_price"),
-        F.min_by("image", F.when(F.col("image").isNotNull(), F.col("o"))).alias("image"))
+    first_image = F.min_by("image", F.when(F.col("image").isNotNull(), F.struct("block_no", "fetch_id")))
+    return page_block_prices(blocks).groupBy("product_code", "url").agg(*_last_prices(), first_image.alias("image"))
 
 
 def search_offers(blocks: DataFrame, competitors=DEFAULT_COMPETITORS, own_stores=DEFAULT_OWN_STORES) -> DataFrame:

@@ -43,16 +43,23 @@ def run_stream_competitor_coverage(spark: SparkSession, data_dir: str, work_dir:
     return coverage.read_coverage(spark, f"{work}/coverage")
 
 
-def run_stream_price_collection(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+def run_stream_collected_prices(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                                 max_files: int | None = None) -> DataFrame:
-    """Price history rows collected from the fetched payloads, each product once per collection day."""
+    """Up to three shops' prices per product and collection day, from payloads that arrive in any order."""
     work = work_dir or fresh_dir(spark, "stream-price-collection")
-    products = read_table(spark, data_dir, "products")
-    stored = read_table(spark, data_dir, "fetch_blocks")
     blocks = stream_table(spark, table_path(data_dir, "fetch_blocks"), "fetch_blocks", max_files)
-    collection.stream_collection(blocks, stored, products, f"{work}/history", f"{work}/checkpoint")
-    collection.close_open_days(stored, products, f"{work}/history")
-    return collection.read_history(spark, f"{work}/history")
+    collection.stream_collection(blocks, read_table(spark, data_dir, "products"), f"{work}/history", f"{work}/checkpoint")
+    return collection.read_history(spark, f"{work}/history").select(
+        "product_code", "price_date", "site", "product_id", "product_name", "ean", "competitor", "url", "price",
+        "cash_price", "pix_price")
+
+
+def run_stream_price_collection(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                                max_files: int | None = None) -> DataFrame:
+    """The same prices as rows of the price history table, with ids and collection times."""
+    work = work_dir or fresh_dir(spark, "stream-price-collection")
+    run_stream_collected_prices(spark, data_dir, work, max_files)
+    return collection.as_price_history(collection.read_history(spark, f"{work}/history"), read_table(spark, data_dir, "products"))
 
 
 # Independent SQL statements of the streams' final results, once the whole table has been read.

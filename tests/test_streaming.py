@@ -3,12 +3,14 @@ and restart from the checkpoint in the middle."""
 
 import datetime as dt
 import glob
+import json
 import os
 import shutil
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from lojaflow.operators.prices import page_block_prices, search_offers
 from lojaflow.operators.replication import movement_replica
 from lojaflow.plans import streaming as jobs
 from lojaflow.sources.json_logs import log_events, summarize_events
@@ -179,3 +181,73 @@ def test_coverage_stream_counts_late_observations_in_any_order(spark, scratch):
             out = jobs.run_stream_competitor_coverage(spark, data, work, max_files=1)
         results.append({(r.hour.hour, r.is_total): (r.products, r.observations) for r in out.collect()})
     assert results == [{(10, False): (2, 3), (10, True): (2, 3), (12, False): (2, 2), (12, True): (2, 2)}] * 2
+
+
+def _search(fetch, code, day, hits, block=0):
+    # A made-up search result: (url, price in the snippet or None) per hit.
+    web = [{"url": u, "title": "t", "description": f"R$ {p},00" if p else ""} for u, p in hits]
+    return (fetch, code, "search", None, block, dt.datetime(2026, 6, day, 9), json.dumps({"data": {"web": web}}))
+
+
+def _page(fetch, code, day, url, text, block=0):
+    return (fetch, code, "page", url, block, dt.datetime(2026, 6, day, 23), json.dumps({"data": {"markdown": text}}))
+
+
+def test_collected_prices_do_not_depend_on_the_order_of_arrival(spark, scratch):
+    a, b, c, known = "https://a.example/1", "https://b.example/1", "https://c.example/1", "https://www.ferramix.example/1"
+    blocks = [
+        _search(1, "P1", 1, [(a, 10), (a + "/2", 8), (b, None), ("https://ourshop.example/", 1), (c, 30), (known, 40)]),
+        _page(2, "P1", 2, b, "R$ 21,00 no pix R$ 20,00"),  # belongs to day 1: day 3 is the next one with a search
+        _page(3, "P1", 4, b, "R$ 25,00"),  # belongs to day 3
+        _search(4, "P1", 3, [(b, None), (a, 11)]),
+        _page(5, "P1", 3, a, "R$ 12,00 a vista", block=1),
+        _search(6, "P2", 2, [(b, None)]),  # its only page is from before the first search
+        _page(7, "P2", 1, b, "R$ 5,00"),
+        _search(8, "unknown", 2, [(a, 5)]),
+    ]
+    expected = {
+        ("P1", 1, "ferramix", 7, "Ferramix", 40, None, None), ("P1", 1, "a", 7, "a", 10, None, None),
+        ("P1", 1, "b", 7, "b", 21, None, 20), ("P1", 3, "b", 7, "b", 25, None, None), ("P1", 3, "a", 7, "a", 11, 12, None),
+    }
+    changed = dt.datetime(2026, 1, 1)
+    products = [(i, code, "name", "789", None, None, 1, 1, "UN", True, changed) for i, code in ((9, "P1"), (7, "P1"), (8, "P2"))]
+
+    def result(name, chunks):
+        data, work = os.path.join(scratch, name), os.path.join(scratch, name, "work")
+        _write_files(spark, data, "products", [products])
+        for chunk in chunks:  # the stream stops after each file and resumes with the next one
+            _write_files(spark, data, "fetch_blocks", [chunk])
+            rows = jobs.run_stream_collected_prices(spark, data, work)
+        return {(r.product_code, r.price_date.day, r.site, r.product_id, r.competitor, r.price, r.cash_price, r.pix_price) for r in rows.collect()}
+
+    assert result("at-once", [blocks]) == expected
+    assert result("backwards", [[block] for block in reversed(blocks)]) == expected
+    assert result("repeated", [blocks[3:], blocks[:5]]) == expected
+
+
+def test_collected_prices_of_the_tables(spark, sf0001):
+    """Each day's offers picked one by one in plain Python from the parsed hits and pages."""
+    blocks = read_table(spark, sf0001, "fetch_blocks")
+    searched, pages, hits = {}, {}, {}
+    for r in blocks.where("kind = 'search'").collect():
+        searched.setdefault(r.product_code, set()).add(r.fetched_at.date())
+    for r in sorted(page_block_prices(blocks).collect(), key=lambda r: (r.block_no, r.fetch_id)):
+        days = [d for d in searched.get(r.product_code, ()) if d <= r.fetched_at.date()]
+        if days:
+            seen = pages.setdefault((r.product_code, max(days), r.url), {})
+            seen.update({k: r[k] for k in ("list_price", "cash_price", "pix_price") if r[k]})
+    for r in search_offers(blocks).collect():
+        hits.setdefault((r.product_code, r.fetched_at.date()), []).append(r)
+    codes = {r.code for r in read_table(spark, sf0001, "products").collect()}
+    expected = set()
+    for (code, day), rows in hits.items():
+        sites = []
+        known = ("casaforte", "ferramix", "obraviva")
+        for r in sorted(rows, key=lambda r: (not any(k in r.url for k in known), r.block_no, r.fetch_id, r.position)):
+            page = pages.get((code, day, r.url), {})
+            price = r.list_price or page.get("list_price")
+            if price and r.site not in sites and len(sites) < 3 and code in codes:
+                sites.append(r.site)
+                expected.add((code, day, r.site, r.url, price, page.get("cash_price"), page.get("pix_price")))
+    got = jobs.run_stream_collected_prices(spark, sf0001).select("product_code", "price_date", "site", "url", "price", "cash_price", "pix_price")
+    assert {tuple(r) for r in got.collect()} == expected and expected
