@@ -364,3 +364,19 @@ def returned_links(links: DataFrame) -> DataFrame:
     """Links coming back from the upload, kept only when they start with 'http'; one per id."""
     return links.where(F.col("photo_link").startswith("http")).groupBy("id").agg(
         F.max("photo_link").alias("photo_link"))
+
+
+def competitor_price_changes(history: DataFrame) -> DataFrame:
+    """Every day on which a shop's price of a product differs from that of the last day with a price before it.
+
+    A day's price is the one collected last. The shop is the row's site, else the site of its url; rows with neither are left
+    out. Days are reduced by partial aggregation before they are compared.
+    """
+    shop = F.when(~blank("site"), F.col("site")).otherwise(_site_columns(F.coalesce("url", F.lit("")))["site"])
+    priced = history.where("price > 0").withColumn("shop", shop).where("shop != ''")
+    daily = priced.groupBy("product_id", "shop", "price_date").agg(F.max_by("price", F.struct("collected_at", "id")).alias("price"))
+    days = Window.partitionBy("product_id", "shop").orderBy("price_date")
+    before = daily.withColumn("previous_date", F.lag("price_date").over(days)).withColumn("previous_price", F.lag("price").over(days))
+    price, previous = (F.col(c).cast("double") for c in ("price", "previous_price"))
+    return before.where("price != previous_price").select(
+        "product_id", "shop", "price_date", "previous_date", "previous_price", "price", (100 * (price - previous) / previous).alias("change_pct"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,28 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def open_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored table at ``path``; None when there is none or its files have no readable schema."""
+    try:
+        return spark.read.parquet(path)
+    except (PySparkException, Py4JJavaError):
+        return None
+
+
+def key_counts(spark: SparkSession, tables: dict[str, DataFrame | None], keys: dict[str, list[str]]) -> DataFrame:
+    """(table_name, rows) with the number of distinct keys of every table, -1 for a table that can't be read.
+
+    Each table is counted by a job of its own, so one broken table doesn't hide the others.
+    """
+    counts = []
+    for name, rows in sorted(tables.items()):
+        try:
+            counts.append((name, -1 if rows is None else rows.select(*keys[name]).distinct().count()))
+        except (PySparkException, Py4JJavaError):
+            counts.append((name, -1))
+    return spark.createDataFrame(counts, "table_name string, rows bigint")
+
+
 def rowcount_reconcile(source_counts: DataFrame, target_counts: DataFrame) -> DataFrame:
     """Per table the first status that applies: ``error`` (a count is -1), ``source_only``, ``ok``,
     ``divergent``; with target - source and target/source in percent to one decimal (null for an empty source).

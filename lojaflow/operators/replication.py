@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lojaflow.functions.columns import DEFAULT_AS_OF, latest_versions, since, ts_literal
-from lojaflow.functions.sizing import broadcast_if_small
-from lojaflow.sources.store import KeyRangeTable, VersionedTable
+from lojaflow.sources.store import AppendedTable
 
 MOVEMENT_KEY, MOVEMENT_VERSION = "movement_id", "changed_at"
 
@@ -58,7 +57,7 @@ def table_scan(source: DataFrame, target_columns: list[str], period_col: str | N
     return rows.select(*[F.col(s).alias(t) for s, t in shared])
 
 
-def full_load(source: DataFrame, store: VersionedTable, spec: TableSpec, start=None, end=None) -> int:
+def full_load(source: DataFrame, store: AppendedTable, spec: TableSpec, start=None, end=None) -> int:
     """Replace the replica in ``store`` from the source: master tables whole, movement tables only for the
     period ``start <= change column < end`` (the replica's rows outside it are kept). Returns the rows copied,
     counted while the new version is written."""
@@ -77,7 +76,7 @@ def full_load(source: DataFrame, store: VersionedTable, spec: TableSpec, start=N
         if end is not None:
             inside = inside & (F.col(period_col) < ts_literal(end))
         out = current.where(~F.coalesce(inside, F.lit(False))).unionByName(out, allowMissingColumns=True)
-    store.commit(out)
+    store.replace(out)
     return int(seen.get["rows"])
 
 
@@ -120,49 +119,9 @@ def aligned(rows: DataFrame, target: DataFrame) -> DataFrame:
                          for f in target.schema.fields])
 
 
-INTEGER_KEY_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
-
-
-def replica_store(spark: SparkSession, root: str, spec: TableSpec, schema: T.StructType):
-    """Where a replica lives: partitioned by key range when its key is one integer column (merges then rewrite
-    only the ranges they touch), else a versioned table. An existing replica keeps its layout."""
-    names = _children(spark, root)
-    if any(n.startswith("v") and n[1:].isdigit() for n in names):
-        return VersionedTable(spark, root)
-    key_type = schema[spec.keys[0]].dataType if len(spec.keys) == 1 and spec.keys[0] in schema.names else None
-    if isinstance(key_type, INTEGER_KEY_TYPES):
-        return KeyRangeTable(spark, root, spec.keys[0])
-    return VersionedTable(spark, root)
-
-
-def open_replica(spark: SparkSession, root: str) -> DataFrame | None:
-    """The current rows of a replica written by :func:`replicate_tables`, whichever layout it has."""
-    names = _children(spark, root)
-    ranged = [n for n in names if n.startswith("key_range=")]
-    if ranged:
-        return spark.read.parquet(root).drop("key_range")
-    return VersionedTable(spark, root).read()
-
-
-def _children(spark: SparkSession, root: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
-
-
-def latest_merge(target: DataFrame | None, updates: DataFrame, keys: list[str], version: str | None) -> DataFrame:
-    """Upsert where an older version never replaces a newer one: the latest row per key of both sides.
-
-    Only the target rows whose key the updates touch are regrouped with the updates; the others pass through an
-    anti join, which needs no shuffle of the target when the touched keys are few enough to broadcast."""
-    if target is None:
-        return current_rows(updates, keys, version)
-    updates = aligned(updates, target)
-    touched = broadcast_if_small(updates.select(*keys).distinct())
-    untouched = target.join(touched, keys, "left_anti")
-    regrouped = current_rows(target.join(touched, keys, "left_semi").unionByName(updates), keys, version)
-    return untouched.unionByName(regrouped)
+def replica_store(spark: SparkSession, root: str, spec: TableSpec) -> AppendedTable:
+    """Where the replica of a table lives."""
+    return AppendedTable(spark, root, list(spec.keys), spec.change_column)
 
 
 def schema_changes(target_schema: T.StructType, source_schema: T.StructType) -> list[tuple[str, str, str, str]]:
@@ -229,44 +188,28 @@ def replicate_tables(spark: SparkSession, sources: dict[str, DataFrame], replica
             continue
         try:
             src = sources[name]
-            store = replica_store(spark, f"{replica_root}/{name}", spec, src.schema)
-            ranged = isinstance(store, KeyRangeTable)
+            store = replica_store(spark, f"{replica_root}/{name}", spec)
             target = store.read()
             if target is not None:
-                evolved, log = schema_evolve(target, src.schema)
-                changed = False
+                target, log = schema_evolve(target, src.schema)
+                applied = False
                 for r in log.collect():
                     events.append((name, "schema", 0, r.action, f"{r.column_name}: {r.type_before} -> "
                                    f"{r.type_after} ({r.status})", at))
-                    changed = changed or r.status == "applied"
-                target = evolved
-                if changed and ranged:
-                    store.replace_all(evolved)
-                    target = store.read()
-            keys = list(spec.keys)
+                    applied = applied or r.status == "applied"
+                if applied:
+                    store.replace(target)
+            mark = store.largest_key()
+            wanted = F.lit(True) if mark is None else F.col(spec.keys[0]) > F.lit(mark)
             if spec.kind == "movement":
-                mark = None if target is None else target.agg(F.max(keys[0])).collect()[0][0]
-                recent = since(spec.change_column, as_of, days)
-                rows = src if mark is None else src.where((F.col(keys[0]) > F.lit(mark)) | recent)
-                batch = current_rows(rows, keys, spec.change_column)
-
-                def combine(current, updates, keys=keys, version=spec.change_column):
-                    return latest_merge(current, updates, keys, version)
-            else:
-                key = keys[0]
-                mark = None if target is None else target.agg(F.max(key)).collect()[0][0]
-                batch = incremental_append(src, key, spec.change_column, mark)
-
-                def combine(current, updates):
-                    return updates if current is None else current.unionByName(aligned(updates, current))
-            counted = batch.count()
-            if counted == 0:
+                wanted = wanted | since(spec.change_column, as_of, days)
+            rows = src.where(wanted)
+            if rows.isEmpty():
                 continue
-            if ranged:
-                store.merge(batch, combine)
-            else:
-                store.commit(combine(target, batch))
-            events.append((name, "saved", counted, None, None, at))
+            batch = current_rows(rows, list(spec.keys), spec.change_column)
+            copied = Observation(f"copied_{name}")
+            store.append((batch if target is None else aligned(batch, target)).observe(copied, F.count(F.lit(1)).alias("rows")))
+            events.append((name, "saved", int(copied.get["rows"]), None, None, at))
         except Exception as exc:  # one table's failure is an event, not the end of the cycle
             events.append((name, "error", 0, None, str(exc)[:300], at))
     schema = "table_name string, kind string, rows bigint, action string, message string, at timestamp_ntz"

@@ -260,3 +260,40 @@ def cross_sell_pairs(lines: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30, k: i
     top = top_k(pairs, order, k)
     moves = sold.agg(F.count(F.lit(1)).cast("bigint").alias("window_movements"))
     return top.crossJoin(F.broadcast(moves))
+
+
+LEVELS = {"branch_month": (True, True), "branch": (True, False), "month": (False, True), "company": (False, False)}
+
+
+def branch_results(lines: DataFrame) -> DataFrame:
+    """Sales results per branch and month, per branch, per month and for the company, told apart by ``level``.
+
+    Movements and products are counted once at each level. For that, the branches and months of each one are gathered, at
+    most one pair for every branch and month, and spread to the groups of each level; the lines themselves are summed up only
+    once, at the finest level. A null posting time forms a month of its own. The margin is a share of gross sales.
+    """
+    month = F.trunc(F.to_date("posted_at"), "month").alias("month")
+    rows = lines.select("branch_id", month, "movement_id", "product_id", "gross", "discount", "net", "cost")
+    amounts = ["gross", "discount", "net", "cost"]
+
+    def group(level: str, branch, month) -> F.Column:
+        by_branch, by_month = LEVELS[level]
+        nothing = F.lit(None)
+        return F.struct(F.lit(level).alias("level"), (branch if by_branch else nothing).cast("int").alias("branch_id"),
+                        (month if by_month else nothing).cast("date").alias("month"))
+
+    def in_group(level: str):
+        return lambda place: group(level, place["branch_id"], place["month"])
+
+    finest = rows.groupBy("branch_id", "month").agg(F.count("*").alias("lines"), *(F.sum(a).alias(a) for a in amounts))
+    groups = F.explode(F.array(*(group(level, F.col("branch_id"), F.col("month")) for level in LEVELS)))
+    parts = [finest.select(groups.alias("group"), "lines", *amounts)]
+    for key, name in (("movement_id", "movements"), ("product_id", "products")):
+        places = rows.groupBy(key).agg(F.collect_set(F.struct("branch_id", "month")).alias("places"))
+        spread = F.flatten(F.array(*(F.transform("places", in_group(level)) for level in LEVELS)))
+        parts.append(places.select(F.explode(F.array_distinct(spread)).alias("group")).groupBy("group").agg(F.count("*").alias(name)))
+    merged = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    counts = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("lines", "movements", "products")]
+    total = merged.groupBy("group").agg(*counts, *(sum0(a) for a in amounts))
+    margin = F.when(F.col("gross") != 0, 100 * (F.col("gross") - F.col("cost")).cast("double") / F.col("gross").cast("double"))
+    return total.select("group.*", "lines", "movements", "products", *amounts, margin.alias("margin_pct"))

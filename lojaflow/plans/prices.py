@@ -79,6 +79,11 @@ def run_price_collection_cycle(spark: SparkSession, data_dir: str, as_of=prices.
     return new
 
 
+def run_competitor_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day on which a competitor's price of a product moved, from what and by how much."""
+    return prices.competitor_price_changes(read_table(spark, data_dir, "price_history"))
+
+
 def run_daily_price_board(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.daily_price_board(read_table(spark, data_dir, "price_history"))
 
@@ -246,3 +251,17 @@ SELECT fetch_id, position, site, scheme || '://' || full_host AS root,
             WHEN contains(url, 'obraviva') THEN 'Obra Viva' ELSE site END AS competitor
 FROM t WHERE site <> '' AND NOT contains(url, 'ourshop')
 """
+
+COMPETITOR_PRICE_CHANGES_SQL = """
+WITH h AS (
+  SELECT *, regexp_extract(coalesce(url, ''), '://(?:www\\.)?([^/:?]+)', 1) AS host FROM price_history WHERE price > 0),
+s AS (SELECT *, CASE WHEN coalesce(site, '') <> '' THEN site WHEN contains(host, '.') THEN split_part(host, '.', 1)
+                     ELSE host END AS shop FROM h),
+d AS (SELECT product_id, shop, price_date, price FROM s WHERE shop <> ''
+      QUALIFY row_number() OVER (PARTITION BY product_id, shop, price_date ORDER BY collected_at DESC, id DESC) = 1),
+p AS (SELECT *, lag(price_date) OVER w AS previous_date, lag(price) OVER w AS previous_price FROM d
+      WINDOW w AS (PARTITION BY product_id, shop ORDER BY price_date))
+SELECT product_id, shop, price_date, previous_date, previous_price, price,
+       100 * (CAST(price AS DOUBLE) - CAST(previous_price AS DOUBLE)) / CAST(previous_price AS DOUBLE) AS change_pct
+FROM p WHERE price <> previous_price
+"""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lojaflow.operators import sales
+from lojaflow.operators.customers import unified_customers
+from lojaflow.operators.forecast import demand_forecast
 from lojaflow.sources.store import VersionedTable
 from lojaflow.sources.tables import read_table
 
@@ -61,6 +63,21 @@ def run_cross_sell_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.cross_sell_pairs(read_table(spark, data_dir, "movement_lines"))
 
 
+def run_branch_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales results per branch and month, with totals per branch, per month and for the company."""
+    return sales.branch_results(read_table(spark, data_dir, "movement_lines"))
+
+
+def run_unified_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per customer: party records of one tax id merged, with their orders and spending."""
+    return unified_customers(read_table(spark, data_dir, "parties"), read_table(spark, data_dir, "movements"))
+
+
+def run_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quantity every recently sold product is expected to sell in each of the next four weeks."""
+    return demand_forecast(read_table(spark, data_dir, "movement_lines"))
+
+
 # Independent SQL statements of the same reports, with the default parameters (as of 2026-07-01 00:00).
 
 _CURRENT_MOVEMENTS = """
@@ -189,3 +206,31 @@ SELECT g.class_group, CAST(coalesce(c.n, 0) AS BIGINT) AS products,
             WHEN g.class_group = 'Z' THEN (SELECT top5 FROM top_z) END AS top5
 FROM g LEFT JOIN c USING (class_group)
 """
+
+BRANCH_RESULTS_SQL = """
+WITH l AS (SELECT *, CAST(date_trunc('month', posted_at) AS DATE) AS month FROM movement_lines),
+g AS (
+  SELECT 'branch_month' AS level, branch_id, month, l.* EXCLUDE (branch_id, month) FROM l
+  UNION ALL SELECT 'branch', branch_id, NULL, l.* EXCLUDE (branch_id, month) FROM l
+  UNION ALL SELECT 'month', NULL, month, l.* EXCLUDE (branch_id, month) FROM l
+  UNION ALL SELECT 'company', NULL, NULL, l.* EXCLUDE (branch_id, month) FROM l)
+SELECT level, branch_id, month, count(*) AS lines, count(DISTINCT movement_id) AS movements,
+       count(DISTINCT product_id) AS products, coalesce(sum(gross), 0) AS gross, coalesce(sum(discount), 0) AS discount,
+       coalesce(sum(net), 0) AS net, coalesce(sum(cost), 0) AS cost,
+       CASE WHEN coalesce(sum(gross), 0) <> 0
+            THEN 100 * CAST(sum(gross) - coalesce(sum(cost), 0) AS DOUBLE) / CAST(sum(gross) AS DOUBLE) END AS margin_pct
+FROM g GROUP BY ALL
+"""
+
+UNIFIED_CUSTOMERS_SQL = """
+WITH p AS (SELECT party_id, regexp_replace(coalesce(cnpj, ''), '[^0-9]', '', 'g') AS company,
+                  regexp_replace(coalesce(cpf, ''), '[^0-9]', '', 'g') AS personal FROM parties),
+k AS (SELECT party_id, CASE WHEN company <> '' THEN company WHEN personal <> '' THEN personal END AS tax_id,
+             CASE WHEN company <> '' THEN 'company' WHEN personal <> '' THEN 'personal' ELSE CAST(party_id AS VARCHAR) END AS kind
+      FROM p),
+m AS (SELECT * FROM movements QUALIFY row_number() OVER (PARTITION BY movement_id ORDER BY changed_at DESC) = 1)
+SELECT min(k.party_id) AS customer_id, list_sort(list_distinct(list(k.party_id))) AS party_ids, tax_id,
+       count(m.movement_id) AS orders, coalesce(sum(m.net), 0) AS net, min(m.moved_at) AS first_order,
+       max(m.moved_at) AS last_order
+FROM k LEFT JOIN m ON m.party_id = k.party_id GROUP BY kind, tax_id
+"""

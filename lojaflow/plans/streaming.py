@@ -19,7 +19,7 @@ def run_stream_movement_replica(spark: SparkSession, data_dir: str, work_dir: st
     work = work_dir or fresh_dir(spark, "stream-movement-replica")
     changes = stream_table(spark, table_path(data_dir, "movements"), "movements", max_files)
     replica.stream_replication(changes, f"{work}/movements", f"{work}/checkpoint", ["movement_id"], "changed_at")
-    return replica.read_replica(spark, f"{work}/movements", ["movement_id"])
+    return replica.read_replica(spark, f"{work}/movements", ["movement_id"], "changed_at")
 
 
 def run_stream_sync_log_summary(spark: SparkSession, data_dir: str, work_dir: str | None = None,

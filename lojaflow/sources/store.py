@@ -167,51 +167,64 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/lojaflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
-class KeyRangeTable:
-    """A table partitioned by ranges of one non-negative integer key (``key div range_size``); a merge rewrites
-    only the ranges its updates touch.
-
-    Keys that grow over time (movement ids) put edits of recent rows into the last few ranges, so a merge reads
-    and writes a small part of the table instead of all of it. The merged ranges are materialised in the
-    checkpoint folder before they replace the stored ones (dynamic partition overwrite), so no job overwrites
-    files it is still reading. The replacement is per range, not atomic over the whole table; a merge that
-    fails half-way is completed by running it again, as merges keep the latest version per key.
+class AppendedTable:
+    """A keyed table kept as appended batches: a write stores only its own rows, and readers merge them.
+
+    For each key, readers take the row with the greatest ``version``, of equal ones that of the newest batch; without a
+    version column, the newest batch's. Batches are folders of their own and count once Spark has marked them as complete,
+    so a stop at any moment loses nothing, and a batch that is written again under its number replaces itself. Every
+    ``merge_every`` batches a write stores the merged table anew, so that readers never merge more. Folders from before that
+    aren't read any more and can be removed at any time.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: str, range_size: int = 1_000_000,
-                 range_col: str = "key_range"):
-        self.spark, self.root, self.key = spark, root.rstrip("/"), key
-        self.range_size, self.range_col = range_size, range_col
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], version: str | None = None, merge_every: int = 100):
+        self.spark, self.root, self.keys, self.version, self.merge_every = spark, root.rstrip("/"), keys, version, merge_every
 
-    def _exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.root)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-    def _stored(self) -> DataFrame | None:
-        return self.spark.read.parquet(self.root) if self._exists() else None
+    def _batches(self) -> list[tuple[int, str]]:
+        """The numbers and names of the complete batches from the last whole one on."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        files = path(self.root).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not files.exists(path(self.root)):
+            return []
+        names = [status.getPath().getName() for status in files.listStatus(path(self.root))]
+        found = sorted((int(name.rpartition("-")[2]), name) for name in names if name.startswith(("rows-", "whole-")))
+        found = [(n, name) for n, name in found if files.exists(path(f"{self.root}/{name}/_SUCCESS"))]
+        whole = max((n for n, name in found if name.startswith("whole-")), default=-1)
+        return [(n, name) for n, name in found if n > whole or name.startswith("whole-") and n == whole]
+
+    def _write(self, rows: DataFrame, kind: str, batch: int) -> None:
+        rows.withColumn("_batch", F.lit(batch).cast("long")).write.mode("overwrite").parquet(f"{self.root}/{kind}-{batch:09d}")
+
+    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Add new rows and new versions of rows, as the next batch or under a given number."""
+        batches = self._batches()
+        batch = batches[-1][0] + 1 if batch is None and batches else batch or 0
+        self._write(rows, "rows", batch)
+        if len(batches) >= self.merge_every:
+            self._write(self.read(), "whole", batch)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Put ``rows``, one per key, in place of all rows. They may come from the table itself."""
+        batches = self._batches()
+        self._write(rows, "whole", batches[-1][0] + 1 if batches else 0)
+
+    def _stored(self, batches: list[tuple[int, str]]) -> DataFrame:
+        return self.spark.read.option("mergeSchema", True).parquet(*(f"{self.root}/{name}" for _, name in batches))
+
+    def largest_key(self):
+        """The largest value of the first key column, read without merging; None for an empty table."""
+        batches = self._batches()
+        return self._stored(batches).agg(F.max(self.keys[0])).first()[0] if batches else None
 
     def read(self) -> DataFrame | None:
-        rows = self._stored()
-        return None if rows is None else rows.drop(self.range_col)
-
-    def _ranged(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(self.range_col, F.floor(F.col(self.key) / F.lit(self.range_size)).cast("bigint"))
-
-    def merge(self, updates: DataFrame, merge_rows) -> None:
-        """Replace the touched ranges with ``merge_rows(current rows of those ranges or None, updates)``; both
-        carry the range column, and the stored rows keep all their columns."""
-        upd = self._ranged(updates)
-        stored = self._stored()
-        current = None
-        if stored is not None:
-            touched = [r[0] for r in upd.select(self.range_col).distinct().collect()]
-            current = stored.where(F.col(self.range_col).isin(touched))
-        merged = merge_rows(current, upd).checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.range_col).parquet(self.root))
-
-    def replace_all(self, rows: DataFrame) -> None:
-        """Rewrite the whole table (after a schema change), materialised first as it may read the table."""
-        staged = self._ranged(rows.drop(self.range_col)).checkpoint(eager=True)
-        staged.write.mode("overwrite").partitionBy(self.range_col).parquet(self.root)
+        """The current rows, one per key; None before the first batch."""
+        batches = self._batches()
+        if not batches:
+            return None
+        rows = self._stored(batches)
+        if len(batches) == 1 and batches[0][1].startswith("whole-"):
+            return rows.drop("_batch")
+        rest = [c for c in rows.columns if c not in (*self.keys, "_batch")]
+        order = F.struct(*([self.version] if self.version else []), "_batch")
+        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*rest), order).alias("_row"))
+        return newest.select(*(F.col(c) if c in self.keys else F.col(f"_row.{c}").alias(c) for c in rows.columns if c != "_batch"))

@@ -53,7 +53,11 @@ SCHEMAS: dict[str, str] = {
         "id int, ncm string, service_code string, levies_cbs boolean, levies_ibs boolean, "
         "credit_cbs decimal(7,4), credit_ibs decimal(7,4), base_reduction decimal(7,4), valid_from date, "
         "valid_to date"),
+    "tax_benefits": (
+        "benefit_id bigint, code string, kind string, ncm string, product_code string, value decimal(7,4), "
+        "valid_from date, valid_to date, active boolean"),
 }
+SCHEMAS["replica_movements"] = SCHEMAS["movements"]
 
 # The ERP tables that the replication and reconciliation jobs copy.
 ERP_TABLES = ["products", "parties", "movements", "movement_lines", "product_prices", "product_photos",

@@ -1,57 +1,22 @@
 """A replica kept current from a stream of saved row versions.
 
-Every micro-batch is merged into the replica: the newest version per key over the replica and the batch wins, so
-a late-arriving older version never replaces a newer one, and exact repeats collapse. A replayed batch merges the
-same rows again and changes nothing.
-
-With a single integer key the replica is partitioned by key range and a batch rewrites only the ranges it
-touches (:class:`KeyRangeTable`); otherwise batch ``n`` writes version ``n + 1`` of a versioned table from the
-versions below it.
+Every micro-batch is appended to the replica as it is, reduced to the newest version per key; readers take the newest
+version over all batches. So a version that arrives late never replaces a newer one, exact repeats collapse, a batch costs
+only its own rows, and one that is written again after a stop replaces itself.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
-from lojaflow.operators.replication import latest_merge
-from lojaflow.sources.store import KeyRangeTable, VersionedTable
+from lojaflow.functions.columns import latest_versions
+from lojaflow.sources.store import AppendedTable
 from lojaflow.streaming.common import run_once
 
 
-INTEGER_KEYS = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
-
-
-def replica_merger(spark: SparkSession, replica_root: str, keys: list[str], version_col: str,
-                   range_size: int = 1_000_000):
-    """The ``foreachBatch`` function that merges one micro-batch into the replica at ``replica_root``."""
-
-    def latest(current: DataFrame | None, updates: DataFrame) -> DataFrame:
-        return latest_merge(current, updates, keys, version_col)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if len(keys) == 1 and isinstance(batch.schema[keys[0]].dataType, INTEGER_KEYS):
-            KeyRangeTable(spark, replica_root, keys[0], range_size).merge(batch, latest)
-            return
-        store = VersionedTable(spark, replica_root)
-        store.commit(latest(store.read(before=batch_id + 1), batch), version=batch_id + 1)
-
-    return merge
-
-
-def read_replica(spark: SparkSession, replica_root: str, keys: list[str]) -> DataFrame | None:
-    """The replica written by :func:`stream_replication`, whichever layout it has."""
-    ranged = KeyRangeTable(spark, replica_root, keys[0])
-    if any(name.startswith(ranged.range_col + "=") for name in _children(spark, replica_root)):
-        return ranged.read()
-    return VersionedTable(spark, replica_root).read()
-
-
-def _children(spark: SparkSession, root: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+def read_replica(spark: SparkSession, replica_root: str, keys: list[str], version_col: str) -> DataFrame | None:
+    """The replica written by :func:`stream_replication`."""
+    return AppendedTable(spark, replica_root, keys, version_col).read()
 
 
 def stream_replication(changes: DataFrame, replica_root: str, checkpoint: str, keys: list[str],
@@ -61,6 +26,6 @@ def stream_replication(changes: DataFrame, replica_root: str, checkpoint: str, k
     ``trigger_seconds`` None runs once over everything available (then stops); 300 is the five-minute cycle.
     Returns the streaming query.
     """
-    spark = changes.sparkSession
-    writer = changes.writeStream.foreachBatch(replica_merger(spark, replica_root, keys, version_col))
+    replica = AppendedTable(changes.sparkSession, replica_root, keys, version_col)
+    writer = changes.writeStream.foreachBatch(lambda rows, batch_id: replica.append(latest_versions(rows, keys, version_col), batch_id))
     return run_once(writer, checkpoint, trigger_seconds)

@@ -8,7 +8,8 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["products", "parties", "movements", "movement_lines", "product_prices", "product_photos", "tax_items",
-          "fetch_blocks", "price_history", "sync_log", "tax_classes", "ncm_rules"]
+          "fetch_blocks", "price_history", "sync_log", "tax_classes", "ncm_rules", "tax_benefits",
+          "replica_movements"]
 
 
 def duck_rows(sql: str, data_dir: str):

@@ -4,10 +4,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from lojaflow.operators import reconcile, replication
+from lojaflow.operators import reconcile, repair, replication
 from lojaflow.operators.replication import TableSpec
 from lojaflow.plans import replication as jobs
-from lojaflow.sources.store import VersionedTable, keyed_merge
+from lojaflow.sources.store import AppendedTable, keyed_merge
 from tests.oracle import assert_same
 
 CASES = [
@@ -15,6 +15,8 @@ CASES = [
     (jobs.run_movement_lookback_upsert, jobs.MOVEMENT_LOOKBACK_UPSERT_SQL),
     (jobs.run_movement_period_load, jobs.MOVEMENT_PERIOD_LOAD_SQL),
     (jobs.run_movement_incremental_append, jobs.MOVEMENT_INCREMENTAL_APPEND_SQL),
+    (jobs.run_missing_key_backfill, jobs.MISSING_KEY_BACKFILL_SQL),
+    (jobs.run_replica_repair, jobs.REPLICA_REPAIR_SQL),
     (jobs.run_sync_log_events, jobs.SYNC_LOG_EVENTS_SQL),
     (jobs.run_sync_log_summary, jobs.SYNC_LOG_SUMMARY_SQL),
     (jobs.run_daily_activity, jobs.DAILY_ACTIVITY_SQL),
@@ -29,11 +31,15 @@ def test_matches_sql(spark, data_root, scale, job, sql):
     assert_same(job(spark, d), sql, d)
 
 
+def stored_movements(spark, folder):
+    return AppendedTable(spark, folder + "/movements", ["movement_id"], "changed_at").read()
+
+
 def test_replica_rerun_is_idempotent(spark, sf001, scratch):
     a = jobs.run_movement_replica(spark, sf001, out_dir=scratch)
     n = a.count()
     jobs.run_movement_replica(spark, sf001, out_dir=scratch)
-    stored = VersionedTable(spark, scratch + "/movements").read()
+    stored = stored_movements(spark, scratch)
     assert stored.count() == n
     assert stored.exceptAll(a).count() == 0
     assert spark.read.json(scratch + "/sync_log").where(F.col("rows") == n).count() == 2
@@ -57,12 +63,13 @@ def test_incremental_watermark_law(spark, sf001, scratch):
 
 def test_period_load_replaces_only_its_slice(spark, sf001, scratch):
     jobs.run_movement_period_load(spark, sf001, "2025-01-01", "2026-01-01", out_dir=scratch)
-    before = VersionedTable(spark, scratch + "/movements").read().count()
+    before = stored_movements(spark, scratch).count()
     new = jobs.run_movement_period_load(spark, sf001, out_dir=scratch)
-    after = VersionedTable(spark, scratch + "/movements").read()
+    assert spark.read.json(scratch + "/sync_log").where(F.col("rows") == new.count()).count() == 1
+    after = stored_movements(spark, scratch)
     assert after.count() == before + new.count()
     jobs.run_movement_period_load(spark, sf001, out_dir=scratch)
-    assert VersionedTable(spark, scratch + "/movements").read().count() == after.count()
+    assert stored_movements(spark, scratch).count() == after.count()
 
 
 def test_merge_modes(spark):
@@ -89,13 +96,51 @@ def test_schema_evolve_adds_casts_and_keeps(spark):
     assert dict(evolved.dtypes) == {"id": "bigint", "amount": "string", "legacy": "string", "extra": "date"}
 
 
-def test_cycle_reconcile_and_drift(spark, sf001):
-    rec = {r.table_name: r for r in jobs.run_rowcount_reconcile(spark, sf001).collect()}
-    assert rec["product_photos"].status == "source_only"
-    assert rec["products"].status == "ok"
-    assert rec["movements"].status == "ok"  # also those that changed before the look-back
-    drift = jobs.run_schema_drift(spark, sf001).collect()
-    assert [(r.table_name, r.action) for r in drift] == [("product_photos", "MISSING_TABLE")]
+def test_reconciliation_with_existing_replicas(spark, scratch, sf001):
+    """Made-up stores: a replica that lacks a row and a column, an equal one, a broken one, and tables without any."""
+    columns = "movement_id long, changed_at timestamp_ntz, net int"
+    may, june = (datetime.datetime(2026, month, 1) for month in (5, 6))
+    tables = {
+        "movements": ([(1, may, 1), (1, june, 2), (2, june, 3)], columns),
+        "replica_movements": ([(1, may, 1)], "movement_id long, changed_at timestamp_ntz"),
+        "products": ([(1, "a")], "product_id long, name string"),
+        "replica_products": ([(1, "b")], "product_id long, name string"),
+        "parties": ([(1,)], "party_id long"),
+    }
+    for name, (rows, schema) in tables.items():
+        width = len(schema.split(","))
+        spark.createDataFrame([row[:width] for row in rows], schema).write.parquet(f"{scratch}/{name}.parquet")
+    os.makedirs(f"{scratch}/tax_classes.parquet")
+    with open(f"{scratch}/tax_classes.parquet/part-0.parquet", "w") as broken:
+        broken.write("no Parquet file")
+    found = {r.table_name: (r.status, r.source_rows, r.target_rows) for r in jobs.run_rowcount_reconcile(spark, scratch).collect()}
+    assert found["movements"] == ("divergent", 2, 1) and found["products"] == ("ok", 1, 1)
+    assert found["parties"] == ("source_only", 1, None) and found["tax_classes"] == ("error", -1, None)
+    summary = jobs.run_reconcile_summary(spark, scratch).first()
+    assert (summary.tables, summary.ok, summary.divergent, summary.source_only) == (8, 1, 1, 1)
+    drift = {(r.table_name, r.action, r.column_name) for r in jobs.run_schema_drift(spark, scratch).collect()}
+    assert drift == {("movements", "ADD", "net"), ("parties", "MISSING_TABLE", None)}
+
+
+def test_replica_repair(spark, scratch):
+    columns = "movement_id long, changed_at timestamp_ntz, status string, net int"
+    may, june = (datetime.datetime(2026, month, 1) for month in (5, 6))
+    source = spark.createDataFrame([(1, may, "F", 1), (2, may, "F", 5), (2, june, "C", 7), (3, may, None, 4), (4, may, "F", 2), (6, may, None, 1)], columns)
+    replica = spark.createDataFrame([(2, may, "F", 5), (3, may, "F ", 1), (4, may, "F", 2), (5, june, "F", 9), (6, may, None, 1)], columns)
+    matched = repair.matched_rows(replication.movement_replica(source), replica, "movement_id", "changed_at")
+    found = {(r.movement_id, r.status, tuple(r.differing or ()), int(r.net_difference)) for r in repair.differences(matched, "movement_id", "net").collect()}
+    assert found == {(1, "missing", (), 1), (2, "stale", ("changed_at", "status", "net"), 2), (3, "altered", ("status", "net"), 3), (5, "orphan", (), -9)}
+    assert {(r.movement_id, r.net) for r in repair.repairs(matched).collect()} == {(1, 1), (2, 7), (3, 4)}
+
+
+def test_a_second_repair_and_backfill_find_only_what_stays(spark, sf001, scratch):
+    first = jobs.run_replica_repair(spark, sf001, scratch)
+    orphans = first.where("status = 'orphan'").count()
+    assert 0 < orphans < first.count()
+    again = jobs.run_replica_repair(spark, sf001, scratch)
+    assert {r.status for r in again.collect()} == {"orphan"} and again.count() == orphans
+    assert jobs.run_missing_key_backfill(spark, sf001, out_dir=scratch + "/backfill").count() > 0
+    assert jobs.run_missing_key_backfill(spark, sf001, out_dir=scratch + "/backfill").count() == 0
 
 
 def test_reconcile_statuses(spark):
@@ -122,20 +167,19 @@ def test_table_scan_takes_shared_columns_in_target_order(spark):
 def test_full_load_replaces_master_whole_and_movement_period_only(spark, scratch):
     import datetime as dt
     from lojaflow.operators.replication import TableSpec, full_load
-    from lojaflow.sources.store import VersionedTable
     schema = "movement_id bigint, changed_at timestamp_ntz, net int"
     old = spark.createDataFrame([(1, dt.datetime(2025, 6, 1), 10), (2, dt.datetime(2026, 2, 1), 20),
                                  (3, None, 30)], schema)
     src = spark.createDataFrame([(2, dt.datetime(2026, 2, 1), 21), (4, dt.datetime(2026, 3, 1), 40),
                                  (5, dt.datetime(2025, 1, 1), 50)], schema)
-    store = VersionedTable(spark, f"{scratch}/movements")
-    store.commit(old)
+    store = AppendedTable(spark, f"{scratch}/movements", ["movement_id"], "changed_at")
+    store.append(old)
     copied = full_load(src, store, TableSpec("movements", ("movement_id",), "changed_at", "movement"),
                        "2026-01-01", "2027-01-01")
     assert copied == 2
     assert sorted((r.movement_id, r.net) for r in store.read().collect()) == [(1, 10), (2, 21), (3, 30), (4, 40)]
-    master = VersionedTable(spark, f"{scratch}/master")
-    master.commit(old)
+    master = AppendedTable(spark, f"{scratch}/master", ["movement_id"])
+    master.append(old)
     assert full_load(src, master, TableSpec("m", ("movement_id",))) == 3
     assert sorted(r.net for r in master.read().collect()) == [21, 40, 50]
 
@@ -156,31 +200,40 @@ def test_json_records_drop_malformed_and_keep_file_names(spark, scratch):
     assert sorted((r.item_id, r.invoice) for r in items.collect()) == [(7, "B"), (8, "C")]
 
 
-def test_key_range_table_rewrites_only_touched_ranges(spark, scratch):
-    import datetime as dt
-    import os
-    from lojaflow.operators.replication import latest_merge
-    from lojaflow.sources.store import KeyRangeTable
-    schema = "movement_id bigint, changed_at timestamp_ntz, net int"
-    t = [dt.datetime(2026, 6, 1, h) for h in range(9, 13)]
-    table = KeyRangeTable(spark, os.path.join(scratch, "replica"), "movement_id", range_size=10)
-
-    def latest(current, updates):
-        return latest_merge(current, updates, ["movement_id"], "changed_at")
-
-    table.merge(spark.createDataFrame([(1, t[0], 10), (15, t[0], 150), (25, t[0], 250)], schema), latest)
-    untouched = sorted(os.listdir(os.path.join(scratch, "replica", "key_range=2")))
-    # An edit of movement 15, an older version of movement 1 arriving late, and a new movement 16.
-    table.merge(spark.createDataFrame([(15, t[1], 151), (16, t[1], 160)], schema), latest)
-    table.merge(spark.createDataFrame([(1, t[0].replace(hour=8), 9)], schema), latest)
-    got = sorted((r.movement_id, r.net) for r in table.read().collect())
-    assert got == [(1, 10), (15, 151), (16, 160), (25, 250)]
-    assert sorted(os.listdir(os.path.join(scratch, "replica", "key_range=2"))) == untouched
-
-
-def test_cycle_appends_and_upserts_into_key_range_replicas(spark, scratch):
+def test_appended_batches_are_merged_by_readers(spark, scratch):
+    columns = "movement_id bigint, changed_at timestamp_ntz, net int"
+    t = [datetime.datetime(2026, 6, 1, h) for h in range(9, 13)]
+    table = AppendedTable(spark, f"{scratch}/replica", ["movement_id"], "changed_at", merge_every=4)
+
+    def rows():
+        return sorted((r.movement_id, r.net) for r in table.read().collect())
+
+    assert table.read() is None and table.largest_key() is None
+    table.append(spark.createDataFrame([(1, t[0], 10), (15, t[0], 150), (25, t[0], 250)], columns))
+    first = sorted(os.listdir(f"{scratch}/replica/rows-000000000"))
+    # An edit of movement 15, a new movement 16, and an older version of movement 1 that comes late.
+    table.append(spark.createDataFrame([(15, t[1], 151), (16, t[1], 160)], columns))
+    table.append(spark.createDataFrame([(1, t[0].replace(hour=8), 9)], columns), batch=2)
+    expected = [(1, 10), (15, 151), (16, 160), (25, 250)]
+    assert rows() == expected and table.largest_key() == 25
+    assert sorted(os.listdir(f"{scratch}/replica/rows-000000000")) == first
+    # A write that stopped before it was complete changes nothing, and its batch can be written again.
+    table.append(spark.createDataFrame([(16, t[3], 0)], columns), batch=3)
+    os.remove(f"{scratch}/replica/rows-000000003/_SUCCESS")
+    assert rows() == expected
+    for _ in range(2):
+        table.append(spark.createDataFrame([(16, t[2], 161)], columns), batch=3)
+        assert rows() == [(1, 10), (15, 151), (16, 161), (25, 250)]
+    table.append(spark.createDataFrame([(30, t[2], 300)], columns))
+    assert os.path.isdir(f"{scratch}/replica/whole-000000003")  # the fourth batch was written again
+    assert rows() == [(1, 10), (15, 151), (16, 161), (25, 250), (30, 300)]
+    table.replace(table.read().where("movement_id > 20"))
+    assert rows() == [(25, 250), (30, 300)]
+
+
+def test_cycle_appends_and_upserts(spark, scratch):
     import datetime as dt
-    from lojaflow.operators.replication import TableSpec, open_replica, replicate_tables
+    from lojaflow.operators.replication import TableSpec, replica_store, replicate_tables
     t = [dt.datetime(2026, 6, 20, h) for h in range(8, 14)]
     mv = "movement_id bigint, changed_at timestamp_ntz, net int"
     pr = "product_id bigint, name string"
@@ -196,10 +249,9 @@ def test_cycle_appends_and_upserts_into_key_range_replicas(spark, scratch):
     events = {(r.table_name, r.kind): r for r in replicate_tables(spark, second, scratch, specs).collect()}
     assert events[("movements", "saved")].rows == 3 and events[("products", "saved")].rows == 1
     assert events[("products", "schema")].action == "ADD"
-    assert os.path.isdir(os.path.join(scratch, "movements", "key_range=0"))
-    movements = sorted((r.movement_id, r.net) for r in open_replica(spark, f"{scratch}/movements").collect())
+    movements = sorted((r.movement_id, r.net) for r in replica_store(spark, f"{scratch}/movements", specs["movements"]).read().collect())
     assert movements == [(1, 11), (2, 20), (3, 30)]
-    products = sorted(tuple(r) for r in open_replica(spark, f"{scratch}/products").collect())
+    products = sorted(tuple(r) for r in replica_store(spark, f"{scratch}/products", specs["products"]).read().collect())
     assert products == [(1, "a", None), (2, "b", None), (3, "c", "z")]
 
 
@@ -212,7 +264,7 @@ def test_cycle_copies_old_movements_and_lands_edits(spark, scratch):
     replication.replicate_tables(spark, {"movements": first}, scratch, spec)
     then = spark.createDataFrame([(1, old, 10), (1, edit, 11), (2, recent, 20), (3, old, 30)], columns)
     replication.replicate_tables(spark, {"movements": then}, scratch, spec)
-    store = replication.replica_store(spark, f"{scratch}/movements", spec["movements"], then.schema)
+    store = replication.replica_store(spark, f"{scratch}/movements", spec["movements"])
     assert {(r.movement_id, r.net) for r in store.read().collect()} == {(1, 11), (2, 20), (3, 30)}
 
 

@@ -17,6 +17,8 @@ CASES = [
     (jobs.run_abc_xyz_snapshot, jobs.ABC_XYZ_SNAPSHOT_SQL, ["product_id"]),
     (jobs.run_cross_sell_pairs, jobs.CROSS_SELL_PAIRS_SQL, ["rank"]),
     (jobs.run_abc_xyz_summary, jobs.ABC_XYZ_SUMMARY_SQL, ["class_group"]),
+    (jobs.run_branch_results, jobs.BRANCH_RESULTS_SQL, None),
+    (jobs.run_unified_customers, jobs.UNIFIED_CUSTOMERS_SQL, None),
 ]
 
 

@@ -51,9 +51,6 @@ def test_replica_stream_latest_version_wins_across_batches_and_restart(spark, sc
     got = {r.movement_id: (r.net, r.status) for r in out.collect()}
     assert got == {1: (Decimal("12"), "F"), 2: (Decimal("22"), "F"), 3: (Decimal("30"), "C"),
                    4: (Decimal("40"), "F")}
-    # Small ids all fall into the first key range: one partition, rewritten by each batch.
-    assert [d for d in os.listdir(os.path.join(work, "movements")) if not d.startswith(("_", "."))] == \
-        ["key_range=0"]
 
 
 def test_replica_stream_rerun_adds_nothing(spark, scratch):
