@@ -38,13 +38,20 @@ def render(col: str, dtype: T.DataType) -> Column:
 
 
 def value_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """(table_name, column_name, value, rows): rows per rendered value of every column, nulls included as a
-    null value. One scan per table; the counts combine map-side before the shuffle."""
+    """(table_name, column_name, value, digest, rows): rows per rendered value of every column, nulls included as a
+    null value. One scan per table; the counts combine map-side before the shuffle.
+
+    A text is told apart by its first VALUE_TEXT_LIMIT characters and, if it is longer, by a digest of all of it, so long
+    texts such as page bodies and photos are never shuffled.
+    """
+    text = F.col("value")
+    digest = F.when(F.length(text) > VALUE_TEXT_LIMIT, F.unhex(F.sha2(text, 256))).alias("digest")
     parts = []
     for name, df in sorted(tables.items()):
         pairs = F.array(*[F.struct(F.lit(f.name).alias("column_name"), render(f.name, f.dataType).alias("value"))
                           for f in df.schema.fields])
-        parts.append(df.select(F.inline(pairs)).groupBy("column_name", "value")
+        values = df.select(F.inline(pairs)).select("column_name", F.substring(text, 1, VALUE_TEXT_LIMIT).alias("value"), digest)
+        parts.append(values.groupBy("column_name", "value", "digest")
                      .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "*"))
     return reduce(DataFrame.unionByName, parts)
 
@@ -111,7 +118,7 @@ def frequent_values(tables: dict[str, DataFrame], k: int = 3, counts: DataFrame
     top = counts.where(F.col("value").isNotNull()).withColumn("rank", F.row_number().over(w)) \
         .where(F.col("rank") <= k)
     return top.select("table_name", "column_name", F.col("rank").cast("int"),
-                      F.substring("value", 1, VALUE_TEXT_LIMIT).alias("value"), F.col("rows").cast("bigint"))
+                      "value", F.col("rows").cast("bigint"))
 
 
 def approx_frequent_values(tables: dict[str, DataFrame], k: int = 3, tracked: int = 10_000) -> DataFrame:
@@ -141,18 +148,32 @@ def approx_frequent_values(tables: dict[str, DataFrame], k: int = 3, tracked: in
                          F.substring("value", 1, VALUE_TEXT_LIMIT).alias("value"), "rows")
 
 
-def dominant_value_rules(tables: dict[str, DataFrame], share: float = 0.85,
-                         counts: DataFrame | None = None) -> DataFrame:
-    """Columns whose most common value covers strictly more than ``share`` of all rows (nulls counted)."""
-    counts = counts if counts is not None else value_counts(tables)
-    totals = counts.groupBy("table_name", "column_name").agg(F.sum("rows").alias("_all"))
-    top = frequent_values(tables, 1, counts)
-    j = top.join(totals, ["table_name", "column_name"])
-    return j.where(F.col("rows") / F.col("_all") > F.lit(share)).select(
-        "table_name", "column_name", "value", (F.col("rows") / F.col("_all")).cast("double").alias("share"),
+def dominant_value_rules(tables: dict[str, DataFrame], share: float = 0.85) -> DataFrame:
+    """Columns whose most common value covers strictly more than ``share`` of all rows (nulls counted).
+
+    A value with more than half of the rows can't escape a small frequent-items sketch, so each table's first pass names one
+    candidate per column and the second one counts just these exactly. No value is shuffled.
+    """
+    if share < 0.5:
+        raise ValueError("only a value with at least half of the rows is dominant")
+    parts = []
+    for name, df in sorted(tables.items()):
+        fields = df.schema.fields
+        values = df.select(*(render(f.name, f.dataType).alias(f"_v{i}") for i, f in enumerate(fields)))
+        common = [F.filter(F.expr(f"approx_top_k(_v{i}, 2, 32)"), lambda top: top["item"].isNotNull()) for i in range(len(fields))]
+        named = [F.get(top, F.lit(0))["item"].alias(f"_c{i}") for i, top in enumerate(common)]
+        counted = values.crossJoin(F.broadcast(values.agg(*named))).agg(
+            F.count("*").alias("all"), *(F.struct(F.first(f"_c{i}").alias("value"), F.count_if(F.col(f"_v{i}") == F.col(f"_c{i}")).alias("rows")).alias(f"_t{i}")
+                                         for i in range(len(fields))))
+        columns = F.array(*(F.struct(F.lit(f.name).alias("column_name"), F.col(f"_t{i}").alias("top")) for i, f in enumerate(fields)))
+        parts.append(counted.select(F.lit(name).alias("table_name"), "all", F.inline(columns)))
+    covered = F.col("top.rows") / F.col("all")
+    found = reduce(DataFrame.unionByName, parts).where(covered > share)
+    return found.select(
+        "table_name", "column_name", F.substring("top.value", 1, VALUE_TEXT_LIMIT).alias("value"), covered.cast("double").alias("share"),
         F.lit(0.9).alias("confidence"),
         F.format_string("%s.%s is almost always '%s' (%.1f%% of rows)", F.col("table_name"), F.col("column_name"),
-                        F.substring("value", 1, 60), 100 * F.col("rows") / F.col("_all")).alias("meaning"))
+                        F.substring("top.value", 1, 60), 100 * covered).alias("meaning"))
 
 
 # Module of a table: the first rule whose pattern matches its lower-cased name; otherwise "general".

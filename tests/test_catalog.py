@@ -107,3 +107,16 @@ def test_approx_profile_all_null_column_and_empty_table(spark):
     assert got[("full", "note")] == (3, 1.0, 0.0)
     assert got[("full", "id")][:2] == (3, 0.0) and round(got[("full", "id")][2]) == 2
     assert got[("empty", "id")] == (0, None, 0.0) and got[("empty", "note")] == (0, None, 0.0)
+
+
+def test_dominant_values_just_above_the_share(spark):
+    rows = [(i, "x" if i < 86 else f"v{i}", "y" if i < 85 else f"v{i}", None if i < 10 else "z", "p" * 400 + ("q" if i < 90 else str(i))) for i in range(100)]
+    table = spark.createDataFrame(rows, "id int, above string, at string, nulls string, long string")
+    found = {(r.column_name, r.value, r.share) for r in catalog.dominant_value_rules({"t": table, "empty": table.limit(0)}).collect()}
+    assert found == {("above", "x", 0.86), ("nulls", "z", 0.9), ("long", "p" * 300, 0.9)}
+
+
+def test_long_texts_are_told_apart_by_their_ends(spark):
+    table = spark.createDataFrame([("p" * 400 + end,) for end in "aabccc"], "text string")
+    assert [(r.value, r.rows) for r in catalog.frequent_values({"t": table}).orderBy("rank").collect()] == [("p" * 300, n) for n in (3, 2, 1)]
+    assert catalog.column_profile({"t": table}).first().distinct_count == 3
