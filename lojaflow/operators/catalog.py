@@ -167,7 +167,7 @@ def dominant_value_rules(tables: dict[str, DataFrame], share: float = 0.85) -> D
                                          for i in range(len(fields))))
         columns = F.array(*(F.struct(F.lit(f.name).alias("column_name"), F.col(f"_t{i}").alias("top")) for i, f in enumerate(fields)))
         parts.append(counted.select(F.lit(name).alias("table_name"), "all", F.inline(columns)))
-    covered = F.col("top.rows") / F.col("all")
+    covered = F.try_divide("top.rows", "all")
     found = reduce(DataFrame.unionByName, parts).where(covered > share)
     return found.select(
         "table_name", "column_name", F.substring("top.value", 1, VALUE_TEXT_LIMIT).alias("value"), covered.cast("double").alias("share"),
