@@ -16,7 +16,7 @@ from lojaflow.llm.licenses import scan_licenses
 from lojaflow.llm.near_copies import near_copies
 from lojaflow.llm.pages import extract_text
 from lojaflow.llm.phrases import collocations
-from lojaflow.llm.pieces import decode, encode, load_pieces
+from lojaflow.llm.pieces import encode_and_decode, load_pieces
 from lojaflow.llm.quality import fit_quality, score_quality
 from lojaflow.llm.quality_rules import fit_ratios, judge
 from lojaflow.llm.secrets import FORMATS, find_secrets, fit_random_strings, secret_samples
@@ -136,7 +136,7 @@ def piece_file() -> str:
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again: doc_id, pieces (ids), n_pieces, the decoded text, and whether it is equal."""
-    docs = _table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("original"))
-    table = load_pieces(piece_file())
-    restored = decode(encode(docs.withColumn("text", F.col("original")), table), table)
-    return restored.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), "text", (F.col("text") == F.col("original")).alias("restored"))
+    docs = _table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    found = encode_and_decode(docs, load_pieces(piece_file()))
+    equal = (F.col("restored") == F.col("text")).alias("restored")
+    return found.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), F.col("restored").alias("text"), equal)

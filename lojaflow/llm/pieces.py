@@ -17,8 +17,10 @@ from lojaflow.llm.tokens import SpanHashes, runs, text_blocks
 BLANK = "▁"
 
 
+#: Texts that are copied and encoded at once.
+ENCODED = 200
 #: Encoded words that a Python worker keeps for later texts.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 300_000
 
 
 @dataclass
@@ -185,7 +187,7 @@ def encode_texts(texts: pa.Array, table: PieceTable) -> Iterator[pa.Array]:
     texts = pc.replace_substring(texts.cast(pa.large_string()).fill_null(""), " ", BLANK)
     blank, empty = (pa.scalar(x, pa.large_string()) for x in (BLANK, ""))
     texts = pc.if_else(pc.equal(texts, empty), empty, pc.binary_join_element_wise(blank, texts, empty))
-    for block in text_blocks(texts, 3_000_000):
+    for block in text_blocks(texts, 500_000):
         data = block.data
         apart = np.zeros(len(data) + 1, bool)
         if len(data):
@@ -244,7 +246,8 @@ def encode(docs: DataFrame, table: PieceTable) -> DataFrame:
     @F.arrow_udf("array<int>")
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *encode_texts(texts, shared.value)])
+            few = (texts.slice(start, ENCODED) for start in range(0, len(texts), ENCODED))
+            yield pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *(part for some in few for part in encode_texts(some, shared.value))])
 
     return docs.withColumn("pieces", pieces("text"))
 
@@ -260,3 +263,24 @@ def decode(encoded: DataFrame, table: PieceTable) -> DataFrame:
             yield pa.concat_arrays([pa.array([], pa.string()), *(decode_ids(part, shared.value) for part in _list_blocks(lists))])
 
     return encoded.withColumn("text", text("pieces"))
+
+
+def encode_and_decode(docs: DataFrame, table: PieceTable) -> DataFrame:
+    """The documents with column pieces as from ``encode`` and column restored, its text as from ``decode``.
+
+    Both are done in one pass, a few texts at a time, so each task needs one Python worker.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(table)
+
+    @F.arrow_udf("struct<pieces:array<int>,restored:string>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            pieces, restored = [pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.string())]
+            for start in range(0, len(texts), ENCODED):
+                for part in encode_texts(texts.slice(start, ENCODED), shared.value):
+                    pieces.append(part)
+                    restored += [decode_ids(lists, shared.value) for lists in _list_blocks(part)]
+            yield pa.StructArray.from_arrays([pa.concat_arrays(pieces), pa.concat_arrays(restored)], ["pieces", "restored"])
+
+    encoded = docs.withColumn("_both", both("text"))
+    return encoded.withColumns({"pieces": F.col("_both.pieces"), "restored": F.col("_both.restored")}).drop("_both")
