@@ -18,8 +18,15 @@ from lojaflow.sources.store import checkpoint_root
 SHINGLE, SIMILAR = 5, 0.8
 #: Order sketches of a text, and the labelled shingles that each one samples.
 SKETCHES, SAMPLED = 24, 3
+#: About so many shingles of a text, those with the smallest hashes, are compared before whole texts are. Near copies share
+#: over half of them; pairs below the lower share can't be any.
+SUMMARY, LIKELY = 100, 0.3
 #: Shingles are hashed to this many buckets to tell rare ones from common ones.
 BUCKETS = 1 << 20
+#: Pairs of texts that are compared at once.
+COMPARED = 100
+#: Words after which the band of an alignment moves on.
+STEP = 64
 
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -71,8 +78,17 @@ def _order_sketches(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return sketches
 
 
+def _summaries(hashes: np.ndarray, first: np.ndarray) -> pa.Array:
+    """For each row, its shingles whose hashes are below a limit that about SUMMARY of them meet; all of a shorter text."""
+    counts = np.diff(first)
+    values = (hashes * _FACTORS[0]) >> np.uint64(33)
+    kept = values < np.repeat(2.0**31 * SUMMARY / np.maximum(counts, SUMMARY), counts)
+    offsets = np.append(0, np.cumsum(kept))[first].astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.array(values[kept].astype(np.int32)))
+
+
 def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(content, doc_id, shingles, sketches) of batches with the columns content, doc_id and text."""
+    """(content, doc_id, shingles, sketches, summary) of batches with the columns content, doc_id and text."""
     for batch in batches:
         for block in text_blocks(batch.column("text")):
             hashes, first = _shingles(block)
@@ -81,7 +97,8 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 sketches = _order_sketches(hashes, np.append(first[some], first[-1]))
                 rows = batch.select(["content", "doc_id"]).slice(block.start, len(first) - 1).take(pa.array(some))
                 lists = pa.ListArray.from_arrays(np.arange(len(some) + 1, dtype=np.int32) * SKETCHES, pa.array(sketches.ravel()))
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(np.diff(first)[some], pa.int32()), lists], ["content", "doc_id", "shingles", "sketches"])
+                columns = [*rows.columns, pa.array(np.diff(first)[some], pa.int32()), lists, _summaries(hashes, np.append(first[some], first[-1]))]
+                yield pa.RecordBatch.from_arrays(columns, ["content", "doc_id", "shingles", "sketches", "summary"])
 
 
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,40 +159,50 @@ def _pairs_by_rare_shingles(texts: DataFrame, roots: DataFrame) -> DataFrame:
     return pairs.select(F.least("one.content", "other.content").alias("a"), F.greatest("one.content", "other.content").alias("b")).distinct()
 
 
-def aligned_share(a: np.ndarray, b: np.ndarray) -> float:
-    """The shingles that two texts share in the same order, as a share of those that either has.
+def aligned_share(a: list[int], b: list[int]) -> float:
+    """The words that two texts share in the same order, as a share of those that either has.
 
-    Labelled hashes occur once in a text, so the longest common subsequence is the longest rising run of their places.
-    Texts that are similar enough differ by few words, so only places within a band around the diagonal can align.
+    Texts that are similar enough differ by few words, so only places within a band around the diagonal can align. The
+    longest common subsequence is found for all places of ``b`` at once: they are the bits of whole numbers, and those
+    still free are set in ``free``.
     """
-    band = int((1 / SIMILAR - 1) * max(len(a), len(b))) + abs(len(a) - len(b)) + 1
-    _, at, other = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    near = np.abs(at - other) <= band
-    other = other[near][np.argsort(at[near])]
-    tails: list[int] = []
-    for place in other.tolist():
-        k = bisect_left(tails, place)
-        tails[k : k + 1] = [place]
-    return len(tails) / max(1, len(a) + len(b) - len(tails))
-
-
-def _similar(a: np.ndarray, b: np.ndarray) -> bool:
-    if aligned_share(a, b) >= SIMILAR:
-        return True
-    common = len(np.intersect1d(a, b, assume_unique=True))  # passages may have moved further than the band
-    return common >= SIMILAR * (len(a) + len(b) - common)
+    band = int((1 / SIMILAR - 1) * max(len(a), len(b))) + 1
+    places: dict[int, int] = {}
+    for j, word in enumerate(b):
+        places[word] = places.get(word, 0) | 1 << j
+    free = everywhere = (1 << len(b)) - 1
+    for i, word in enumerate(a):
+        if i % STEP == 0:
+            near = (1 << i + STEP + band) - (1 << max(0, i - band))
+        if met := free & near & places.get(word, 0):
+            free = (free + met | free - met) & everywhere
+    common = len(b) - free.bit_count()
+    return common / max(1, len(a) + len(b) - common)
+
+
+def _similar(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> bool:
+    """Whether two texts, each given by its words and its shingles, are near copies.
+
+    Shingles decide if enough of them are shared, in any order, as whole passages may have moved. Else the words do, as a
+    changed word breaks five shingles.
+    """
+    common = len(np.intersect1d(a[1], b[1], assume_unique=True))
+    return common >= SIMILAR * (len(a[1]) + len(b[1]) - common) or aligned_share(a[0].tolist(), b[0].tolist()) >= SIMILAR
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs (a, b) of batches whose texts text_a and text_b are near copies."""
+    """The pairs (a, b) of batches whose texts text_a and text_b are near copies. Few texts are unpacked at once."""
     for batch in batches:
-        texts = [[], []]
-        for side, column in zip(texts, ("text_a", "text_b")):
-            for block in text_blocks(batch.column(column)):
-                hashes, first = _shingles(block)
-                side += np.split(hashes, first[1:-1])
-        kept = pa.array([_similar(a, b) for a, b in zip(*texts)], pa.bool_())
-        yield batch.select(["a", "b"]).filter(kept)
+        for start in range(0, batch.num_rows, COMPARED):
+            pairs = batch.slice(start, COMPARED)
+            sides = []
+            for column in ("text_a", "text_b"):
+                parts = []
+                for block in text_blocks(pairs.column(column)):
+                    words, (shingles, first) = hash_words(block), _shingles(block)
+                    parts += zip(np.split(words.hashes, words.first[1:-1]), np.split(shingles, first[1:-1]))
+                sides.append(parts)
+            yield pairs.select(["a", "b"]).filter(pa.array([_similar(a, b) for a, b in zip(*sides)], pa.bool_()))
 
 
 def content_key(text):
@@ -183,27 +210,29 @@ def content_key(text):
     return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
-def near_copy_classes(docs: DataFrame, rounds: int = 3) -> DataFrame:
+def near_copy_classes(docs: DataFrame, rounds: int = 1) -> DataFrame:
     """(content, class_id, kept_content) for every different text: which class of near copies it belongs to.
 
-    Texts are in one class if links lead from one to the other; linked texts share 80 % of their five-word shingles or
-    more, in small or capital letters. class_id is the smallest doc_id of the class, kept_content the text that stands for it. Equal texts, also empty
+    Texts are in one class if links lead from one to the other. Linked texts have 80 % of their words or more in common and in
+    the same order, or 80 % of their five-word shingles in any order, in small or capital letters. All of the latter are found, and
+    nearly all of the former. class_id is the smallest doc_id of the class, kept_content the text that stands for it. Equal texts, also empty
     ones, are one text. Null keys come last.
 
     Texts with an equal order sketch are candidates. At first each is compared with one text of the sketch's group: the one
-    that shares most sketches with others, as the origin of many copies does. In later rounds it is another text of the
-    group, and only groups that still span several classes are looked at. This joins large classes without pairing all
+    that shares most sketches with others, as the origin of many copies does. With more ``rounds`` it is another text of the
+    group in each later one, and only groups that still span several classes are looked at. This joins large classes without pairing all
     their texts. What is left in groups of several classes is then compared wherever the rarest shingles allow a near copy.
     """
     keyed = docs.select(content_key(F.col("text")).alias("content"), "doc_id", F.lower("text").alias("text"))
     least_id = F.min("doc_id").alias("doc_id")
     contents = keyed.groupBy("content").agg(least_id)
     checkpoint_root(docs.sparkSession)
-    sketched = (
-        keyed.mapInArrow(_sketched, "content long, doc_id long, shingles int, sketches array<long>")
-        .groupBy("content").agg(F.first("shingles").alias("shingles"), F.first("sketches").alias("sketches")).checkpoint()
-        .select("content", "shingles", F.explode("sketches").alias("sketch"))
+    found = (
+        keyed.mapInArrow(_sketched, "content long, doc_id long, shingles int, sketches array<long>, summary array<int>")
+        .groupBy("content").agg(*(F.first(c).alias(c) for c in ("shingles", "sketches", "summary"))).checkpoint()
     )
+    sketched = found.select("content", "shingles", F.explode("sketches").alias("sketch"))
+    summaries = found.select("content", "summary")
     shared = sketched.groupBy("sketch").agg(F.count("*").alias("texts")).where("texts > 1")
     partners = sketched.join(shared, "sketch").groupBy("content", "shingles").agg(F.collect_list("sketch").alias("sketches"), F.sum("texts").alias("partners"))
     members = partners.checkpoint().select("content", "shingles", "partners", F.explode("sketches").alias("sketch"))
@@ -215,8 +244,15 @@ def near_copy_classes(docs: DataFrame, rounds: int = 3) -> DataFrame:
         return members.join(roots, members.content == roots.node, "left").select(*members.columns, F.coalesce("root", "content").alias("root"))
 
     def joined(pairs: DataFrame) -> DataFrame:
-        """The roots after the near copies among the pairs are linked too."""
-        with_texts = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+        """The roots after the near copies among the pairs (a, b) are linked too.
+
+        Many pairs may have the same a. Its text is joined first, so that rows with it lie together and take little room when
+        they are shuffled to the other text.
+        """
+        summarised = pairs.join(summaries.toDF("a", "summary_a"), "a").join(summaries.toDF("b", "summary_b"), "b")
+        shared = F.size(F.array_intersect("summary_a", "summary_b"))
+        likely = summarised.where(shared >= LIKELY * F.least(F.size("summary_a"), F.size("summary_b"))).select("a", "b")
+        with_texts = likely.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
         links = with_texts.mapInArrow(_verified, "a long, b long").checkpoint()
         return roots if links.isEmpty() else components(links.unionByName(roots.toDF("a", "b")))
 
@@ -229,8 +265,9 @@ def near_copy_classes(docs: DataFrame, rounds: int = 3) -> DataFrame:
         pairs = (
             placed.join(chosen, "sketch")
             .where((F.col("root") != F.col("chosen.root")) & (F.least("shingles", "chosen.shingles") >= SIMILAR * F.greatest("shingles", "chosen.shingles")))
-            .select(F.least("content", "chosen.content").alias("a"), F.greatest("content", "chosen.content").alias("b"))
-            .distinct()
+            .groupBy(F.least("content", "chosen.content").alias("low"), F.greatest("content", "chosen.content").alias("high"))
+            .agg(F.min("chosen.content").alias("a"))
+            .select("a", F.when(F.col("a") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("b"))
         )
         roots = joined(pairs)
     placed = rooted()
