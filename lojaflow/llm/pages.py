@@ -32,6 +32,11 @@ BOILERPLATE_NAMES = frozenset(
     " replies search share sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 CONTENT_NAMES = frozenset("article content entry main post story".split())
+#: Those of the boilerplate names that never stand for a page's own text, whatever else the page has.
+FOREIGN_NAMES = frozenset(
+    "ad ads advert advertisement comment comments consent cookie cookies disqus newsletter replies sponsor sponsored".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -47,16 +52,17 @@ _HIDDEN = re.compile(r"\shidden(?=[\s=>/])|display\s*:\s*none|aria-hidden\s*=\s*
 
 
 class Element(NamedTuple):
-    """An open element. role: 1 in content, -1 in boilerplate, 0 if nothing tells; form: in a form, outside content.
+    """An open element. role: 1 in content, -1 in boilerplate, 0 if nothing tells.
 
-    named: the key of the innermost element around it, or its own, whose names hint at boilerplate; 0 for none.
+    named: the key of the innermost form, or element whose names hint at boilerplate, around it or itself; 0 for none.
+    foreign: that element, or one around it, is named as comments, adverts or the like.
     """
 
     tag: str
     key: int
     role: int
-    form: bool
     named: int = 0
+    foreign: bool = False
 
 
 class TextBlock(NamedTuple):
@@ -73,26 +79,25 @@ def _open(tag: str, attributes: str, key: int, around: Element) -> Element:
     if "=" in attributes:
         for value in _NAMES.findall(attributes):
             names.update(re.split(r"[^a-z]+", _BESIDE.sub(" ", value.lower())))
-    role, form, named = around.role, around.form or tag == "form", around.named
-    if role < 0 or tag in BOILERPLATE or _HIDDEN.search(attributes):
-        return Element(tag, key, -1, form)
-    if tag not in ("html", "body") and names & BOILERPLATE_NAMES and (tag in CONTENT or not names & CONTENT_NAMES):
-        return Element(tag, key, 0, form, key)
+    role, named, foreign = around.role, around.named, around.foreign
+    if role < 0 or tag in BOILERPLATE or _HIDDEN.search(attributes) or (tag == "form" and role > 0):
+        return Element(tag, key, -1)
+    hinted = names & BOILERPLATE_NAMES and (tag in CONTENT or not names & CONTENT_NAMES)
+    if tag == "form" or (hinted and tag not in ("html", "body")):
+        return Element(tag, key, 0, key, foreign or bool(names & FOREIGN_NAMES))
     if tag in CONTENT:
-        return Element(tag, key, 1, False)
+        return Element(tag, key, 1, named, foreign)
     if role == 0 and (tag == "header" or "header" in names):  # within an article, it has the title
-        return Element(tag, key, -1, form)
-    if tag == "form" and role > 0:
-        return Element(tag, key, -1, form)
-    return Element(tag, key, 1 if names & CONTENT_NAMES and not named else role, form, named)
+        return Element(tag, key, -1)
+    return Element(tag, key, 1 if names & CONTENT_NAMES and not named else role, named, foreign)
 
 
 def text_of_blocks(html: str) -> list[TextBlock]:
     """The text blocks of a page in order, with character references decoded and white space made single."""
     blocks: list[TextBlock] = []
-    stack = [Element("", 0, 0, False)]
+    stack = [Element("", 0, 0)]
     opened: dict[str, int] = {}
-    holders: set[int] = set()
+    articles: list[Element] = []
     pieces: list[str] = []
     linked = at = key = 0
 
@@ -132,29 +137,30 @@ def text_of_blocks(html: str) -> list[TextBlock]:
             stack.append(_open(tag, token["rest"], key, stack[-1]))
             opened[tag] = opened.get(tag, 0) + 1
             if tag in CONTENT and stack[-1].role > 0:
-                for element in reversed(stack[:-1]):
-                    if element.key in holders:
-                        break
-                    holders.add(element.key)
+                articles.append(stack[-1])
     pieces.append(html[at:])
     close_block()
-    return [b._replace(element=b.element._replace(named=0)) if b.element.named in holders else b for b in blocks]
+    if articles:  # names say nothing of an element that holds the page's article
+        least = min((bool(a.named), a.foreign) for a in articles)
+        holders = {a.named for a in articles if (bool(a.named), a.foreign) == least}
+        blocks = [b._replace(element=b.element._replace(named=0)) if b.element.named in holders else b for b in blocks]
+    return blocks
 
 
-def leaning(block: TextBlock) -> int:
+def leaning(block: TextBlock, lenient: bool = False) -> int:
     """How much a block looks like content (positive) or boilerplate, in hundredths of log odds.
 
-    The element around it weighs most. Where that tells nothing, long texts with sentence ends and few links are content.
-    Names that hint at boilerplate count against a block, but long prose outweighs them, and they say nothing of an element
-    that holds the page's article.
+    The element around it weighs most, by its kind or by names that hint at boilerplate. Where these tell nothing, long
+    texts with sentence ends and few links are content. If lenient, such texts outweigh names too, but for those of comments,
+    adverts and the like.
     """
-    words = block.text.count(" ") + 1
-    odds = 8.0 * block.element.role - (4.0 if block.element.form else 0.0) - 3.0 * block.linked
-    if block.element.named:
-        odds -= 6.0
-    if not block.element.role:
-        odds += 0.9 * math.log2(words) - 1.5 + (1.0 if block.text[-1] in ".!?…:;\"”»" else 0.0)
-        odds += 2.0 if block.element.tag in ("h1", "p") else 0.0
+    element = block.element
+    hinted = lenient and element.named and not element.foreign
+    role = element.role if hinted or not element.named else -1
+    odds = 8.0 * role - (4.0 if hinted else 0.0) - 3.0 * block.linked
+    if not role:
+        odds += 0.9 * math.log2(block.text.count(" ") + 1) - 1.5 + (1.0 if block.text[-1] in ".!?…:;\"”»" else 0.0)
+        odds += 2.0 if element.tag in ("h1", "p") else 0.0
     return round(100 * odds)
 
 
@@ -162,7 +168,8 @@ def main_text(html: str | None, smoothness: int = 60) -> str:
     """The blocks of a page that are content, joined by line breaks; empty for a page that is null or has none.
 
     Neighbours on the page, and the next blocks with the same grandparent, attract each other with the given weight in
-    hundredths of log odds, so that a block of doubtful kind goes with those around it.
+    hundredths of log odds, so that a block of doubtful kind goes with those around it. Names that hint at boilerplate
+    decide, unless the page has nothing but headings besides.
     """
     blocks = text_of_blocks(html or "")
     last: dict[int, int] = {}
@@ -175,6 +182,8 @@ def main_text(html: str | None, smoothness: int = 60) -> str:
             edges.append((near, i, smoothness))
         last[block.parent] = i
     kept = cut_sides([leaning(b) for b in blocks], edges)
+    if not any(content and b.element.tag not in HEADINGS for b, content in zip(blocks, kept)):
+        kept = cut_sides([leaning(b, lenient=True) for b in blocks], edges)
     return "\n".join(b.text for b, content in zip(blocks, kept) if content)
 
 

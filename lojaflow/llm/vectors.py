@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,10 +38,14 @@ def fit_codes(vectors: np.ndarray, turns: int = 30) -> BinaryCodes:
     """Learn codes by iterative quantisation from a sample of vectors of length 1.
 
     The principal axes are rotated, turn by turn, so that the signs of the coordinates lose as little as possible. Tables
-    take their bits at random, the same for every run. No vectors at all give codes without bits.
+    take their bits at random, the same for every run. Where the vectors are too few to learn from, or too narrow for a
+    key's bits, each bit is the side of a random plane instead.
     """
     random = np.random.default_rng(5)
-    mean = vectors.mean(axis=0) if len(vectors) else np.zeros(vectors.shape[1])
+    if len(vectors) < 4 * vectors.shape[1] or vectors.shape[1] < KEY_BITS:
+        planes = random.normal(size=(vectors.shape[1], TABLES * KEY_BITS))
+        return BinaryCodes(np.zeros(vectors.shape[1]), planes, np.arange(TABLES * KEY_BITS).reshape(TABLES, KEY_BITS))
+    mean = vectors.mean(axis=0)
     centred = vectors - mean
     axes = np.linalg.eigh(centred.T @ centred)[1]
     projected = centred @ axes
@@ -49,8 +54,7 @@ def fit_codes(vectors: np.ndarray, turns: int = 30) -> BinaryCodes:
         left, _, right = np.linalg.svd(np.where(projected @ rotation > 0, 1.0, -1.0).T @ projected)
         rotation = (left @ right).T
     bits = axes.shape[1]
-    picks = [random.permutation(bits)[: min(bits, KEY_BITS)] for _ in range(TABLES)]
-    return BinaryCodes(mean, axes @ rotation, np.array(picks, int).reshape(TABLES, -1))
+    return BinaryCodes(mean, axes @ rotation, np.array([random.permutation(bits)[:KEY_BITS] for _ in range(TABLES)]))
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -59,6 +63,14 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
+def _by_width(column: pa.Array) -> Iterator[tuple[int, np.ndarray, pa.Array]]:
+    """Each width among the lists of a column, with the places and the lists of that width."""
+    widths = pc.list_value_length(column).to_numpy(zero_copy_only=False)
+    for width in np.unique(widths):
+        rows = np.flatnonzero(widths == width)
+        yield int(width), rows, column.take(pa.array(rows))
+
+
 def _pairs(vectors: np.ndarray, entries: np.ndarray, second: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The places (i, j) of vectors with the same entry whose cosine is enough; entries are in ascending order.
 
@@ -133,31 +145,31 @@ def near_vectors(rows: DataFrame, least: float = 0.93, sample: int = 10_000) ->
     Two vectors are linked if their labels are equal and their cosine, in double precision, is ``least`` or more.
     n_links counts the other vectors linked directly, component_id is the smallest vec_id that links lead to, and kept is
     true where that is the vector itself. Vectors without a label, and those that are null, zero or hold null or
-    non-finite components, link with nothing; so do vectors whose size isn't the commonest one.
+    non-finite components, link with nothing. Vectors of different widths don't link either.
 
-    Codes are fitted on ``sample`` vectors at most; every vector is looked up. Equal vectors are compared once and counted
+    Codes are fitted for each width, on ``sample`` vectors at most in all; every vector is looked up. Equal vectors are compared once and counted
     as often as they occur. Pairs are found that share the key of a table: 97 % of those at a cosine of 0.93 and nearly
     all above 0.95.
     """
-    vectors = rows.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("embedding"))
+    vectors = rows.select("vec_id", "label", "embedding")
     usable = vectors.where(F.col("label").isNotNull() & F.col("vec_id").isNotNull() & _usable(F.col("embedding")))
-    commonest = usable.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    if commonest is None:
-        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    usable = usable.where(F.size("embedding") == commonest.width)
     distinct = usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("vec"), F.count("*").alias("copies"))
     fitted = distinct.orderBy(F.xxhash64("vec")).limit(sample).select("embedding").toArrow().column(0).combine_chunks()
-    codes = fit_codes(_matrix(fitted))
+    codes = {width: fit_codes(_matrix(some)) for width, _, some in _by_width(fitted)}
 
     @F.arrow_udf("array<int>")
     def keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            found = codes.keys(_matrix(batch)).astype(np.int32)
+            found = np.zeros((len(batch), TABLES), np.int32)
+            for width, rows, some in _by_width(batch):
+                if width not in codes:  # a width that the sample missed
+                    codes[width] = fit_codes(np.empty((0, width)))
+                found[rows] = codes[width].keys(_matrix(some))
             yield pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * TABLES, pa.array(found.ravel()))
 
-    coded = distinct.withColumn("keys", keys("embedding"))
+    coded = distinct.withColumn("keys", keys("embedding")).withColumn("width", F.size("embedding"))
     entries = coded.select("*", F.posexplode("keys").alias("table", "key"))
-    entry = ["label", "table", "key"]
+    entry = ["label", "width", "table", "key"]
     blocks = entries.groupBy(*entry).agg(F.count("*").alias("vectors")).where("vectors > 1").select(*entry, F.ceil(F.col("vectors") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("vec"), F.col("blocks")).cast("int")
     groups = 1 + distinct.count() * TABLES // TOGETHER
@@ -167,9 +179,9 @@ def near_vectors(rows: DataFrame, least: float = 0.93, sample: int = 10_000) ->
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("entry", F.xxhash64(*entry, F.least("own", "other"), F.greatest("own", "other")))
         .withColumn("group", F.when(F.col("blocks") == 1, F.pmod("entry", F.lit(groups))).otherwise(F.col("entry")))
-        .select("group", "entry", "table", (F.col("own") > F.col("other")).alias("second"), "vec", "copies", "keys", F.col("embedding").alias("unit"))
+        .select("group", "width", "entry", "table", (F.col("own") > F.col("other")).alias("second"), "vec", "copies", "keys", F.col("embedding").alias("unit"))
     )
-    found = placed.groupBy("group").applyInArrow(_compare(least), "vec long, links long, root long")
+    found = placed.groupBy("group", "width").applyInArrow(_compare(least), "vec long, links long, root long")
     found = found.groupBy("vec", "root").agg(F.sum("links").alias("links")).checkpoint()
     roots = components(found.select(F.col("vec").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("vec").agg(F.sum("links").alias("links"))

@@ -45,6 +45,29 @@ def test_names_of_outer_elements_do_not_hide_an_article():
     assert main_text(f"<body><div class=widget><p>{prose}</p></div><div class=widget>More news</div></body>") == prose
 
 
+def test_named_boilerplate_stays_out_at_any_length():
+    prose = "The river rose by two metres in the night, and the people of the lower town carried what they could to the hill."
+    extra = "I have lived here for years and never saw the water come this far up the road before."
+    for words in (10, 20, 50, 200):
+        text = " ".join((extra.split() * 12)[:words]) + "."
+        for opening in ("div class=comments", "section id='comments'", "div class='sidebar left'", "div class=advert", "div class=cookie-notice", "form action=/x"):
+            other = f"<{opening}><p>{text}</p></{opening.split()[0]}>"
+            assert main_text(f"<body><article><p>{prose}</p>{other}<p>Short end.</p></article></body>") == f"{prose}\nShort end."
+            assert main_text(f"<body><article><p>{prose}</p></article>{other}</body>") == prose
+            assert main_text(f"<body><h1>Flood</h1><div><p>{prose}</p><p>{prose}</p></div>{other}</body>") == f"Flood\n{prose}\n{prose}"
+    comments = f"<div class=comments><article><p>{extra}</p></article></div>"
+    assert main_text(f"<body><div class='page widget'><article><p>{prose}</p></article></div>{comments}</body>") == prose
+    assert main_text(f"<body><form><div><p>{prose}</p></div><p><input name=q></p></form>{comments}</body>") != ""
+    assert main_text(f"<body><form><div><p>{prose}</p></div></form><div class=comments><p>{extra}</p></div></body>") == prose
+
+
+def test_vectors_of_every_width_are_compared(spark):
+    rows = [(1, [1.0, 0.01]), (2, [1.0, 0.02]), *((i, [float(i == k) for k in (3, 4, 5)]) for i in (3, 4, 5)), (6, [0.0, 0.1, 0.99]), (7, [2.0]), (8, [-2.0]), (9, [3.0])]
+    table = spark.createDataFrame([(i, v, 1) for i, v in rows], "vec_id long, embedding array<float>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(table).collect()}
+    assert got == {1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (0, 4), 5: (1, 5), 6: (1, 5), 7: (1, 7), 8: (0, 8), 9: (1, 7)}
+
+
 def test_vector_links_against_brute_force(spark):
     random = np.random.default_rng(1)
     centres = random.normal(size=(60, 16))
