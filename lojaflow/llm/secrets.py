document_secrets: choose sample texts by hash without shuffling them

Symptom: Finding secrets shuffled 369 MB for 0.51 GB of documents, all of it into one task whose input grew with the corpus.
Evidence: To pick the samples for the random-string statistics, every task sent up to 5,000 whole texts per label to a single sort, and all texts were searched once per label.
Fix: Count texts by hash in one pass, take the first hashes of each label, and read only the tokens of those texts through a broadcast of at most 10,000 hashes; the samples stay the same.
Effect: at 0.6 GB of input CPU 464 -> 436 s, shuffle 0.14 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3591 -> 2619 s, shuffle 0.68 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 18.09 -> 18.09 GB, longest task 55 -> 44 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 226 -> 214 s, shuffle 0.05 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from math import log
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: The stated formats in the order in which equal starts are listed: kind, pattern, and a test of a match.
@@ -94,15 +94,23 @@ def find_secrets(docs: DataFrame, ratios: list[float], least: float = 12.0) -> D
 def secret_samples(docs: DataFrame, documents: int = 5_000) -> DataFrame:
     """Labelled samples for fit_random_strings: what the stated formats find is random, other long tokens are not.
 
-    At most so many documents are read for each label, in the order of a hash of their text.
+    At most so many documents are sampled for each label, in the order of a hash of their text; copies count one by one.
+    Only hashes are put in order. The texts are read again where a hash was chosen, so that they are never shuffled.
     """
-    long_tokens = r"[A-Za-z0-9+/_=-]{8,}"
-    has_secret = F.col("text").rlike("|".join(pattern for _, pattern, _ in FORMATS[1:]))
-    chosen = docs.where(F.length("text") <= 50_000).withColumn("label", has_secret.cast("int")).withColumn("order", F.xxhash64("text"))
-    sample = chosen.where("label = 1").orderBy("order").limit(documents).unionByName(chosen.where("label = 0").orderBy("order").limit(documents))
-    secret = F.regexp_extract_all("text", F.lit("|".join(f"(?:{pattern})" for _, pattern, _ in FORMATS[1:])), F.lit(0))
-    tokens = F.when(F.col("label") == 1, secret).otherwise(F.regexp_extract_all("text", F.lit(long_tokens), F.lit(0)))
-    return sample.select("label", F.explode(tokens).alias("token"))
+    stated = [pattern for _, pattern, _ in FORMATS[1:]]
+    texts = docs.where(F.length("text") <= 50_000).select("text", F.xxhash64("text").alias("order"))
+    # Both labels are taken from this one aggregation, whose shuffle Spark then reuses: texts are searched once.
+    has_secret = F.col("text").rlike("|".join(stated))
+    hashes = texts.groupBy("order").agg(F.max(has_secret.cast("int")).alias("label"), F.count("*").alias("copies"))
+    first = hashes.where("label = 1").orderBy("order").limit(documents).unionByName(hashes.where("label = 0").orderBy("order").limit(documents))
+    before = F.sum("copies").over(Window.partitionBy("label").orderBy("order")) - F.col("copies")
+    chosen = first.withColumn("copies", F.least("copies", F.lit(documents) - before)).where("copies > 0")
+    secret = F.regexp_extract_all("text", F.lit("|".join(f"(?:{pattern})" for pattern in stated)), F.lit(0))
+    long_tokens = F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9+/_=-]{8,}"), F.lit(0))
+    tokens = F.when(F.col("label") == 1, secret).otherwise(long_tokens)
+    sample = texts.join(F.broadcast(chosen), "order").select("order", "label", "copies", tokens.alias("tokens")).distinct()
+    copied = sample.select("label", "tokens", F.explode(F.sequence(F.lit(1), "copies")))
+    return copied.select("label", F.explode("tokens").alias("token"))
 
 
 def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
